@@ -67,10 +67,14 @@ def _same_key(a: Column, b: Column) -> Column:
     )
 
 
-def first_entries(decoded: DataFrame, carry: list[str]) -> DataFrame:
+def first_entries(decoded: DataFrame, carry: list[str], keep_markers: bool = False) -> DataFrame:
     """Explode loadable responses to raw entries, first per key within each response.
 
-    Values are as delivered (NaN kept); ``carry`` lists response columns to keep.
+    Values are as delivered (NaN kept); ``carry`` lists response columns to
+    keep.  With ``keep_markers`` every response that loads nothing also
+    gives one row whose entry fields (``position`` among them) are null, so
+    a single pass over the archive yields both the rows and the responses to
+    quarantine.
     """
     # Responses that load nothing get no entries.  This is not written as a
     # filter: a filter on a parsed column would be pushed below the parse and
@@ -92,20 +96,23 @@ def first_entries(decoded: DataFrame, carry: list[str]) -> DataFrame:
     # inline_outer: a plain inline would make the optimizer add a
     # size(entries) > 0 filter below it, recomputing the entries there.
     exploded = staged.select(*carry, first_only.alias("entries")).select(*carry, F.inline_outer("entries"))
+    if keep_markers:
+        return exploded
     return exploded.where(F.col("position").isNotNull())
 
 
-def hourly_rows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def hourly_rows(decoded: DataFrame, keep: list[str] | None = None, keep_markers: bool = False) -> DataFrame:
     """Explode loadable responses to deduplicated, typed and clamped rows.
 
     ``decoded`` comes from :func:`decode_responses`.  ``keep`` lists extra
     response columns to carry (``arrival_time`` is always carried, since
-    first-arrival rules order by it).
+    first-arrival rules order by it).  ``keep_markers`` is as for
+    :func:`first_entries`.
     """
     carry = ["response_id", "arrival_time", "fetch_time"] + [
         c for c in (keep or []) if c not in ("response_id", "arrival_time", "fetch_time")
     ]
-    rows = first_entries(decoded, carry)
+    rows = first_entries(decoded, carry, keep_markers)
     measures = []
     for m in MEASURES:
         value = nan_to_null(F.col(m))
@@ -115,6 +122,7 @@ def hourly_rows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
         measures.append(value.alias(m))
     return rows.select(
         *carry,
+        "position",
         "time",
         *measures,
         "latitude",
