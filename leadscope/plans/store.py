@@ -166,17 +166,13 @@ class FactStore:
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
 
-    def current_curve_version(self) -> str | None:
-        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        row = manifest.agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+    @property
+    def curve_table(self) -> "VersionedTable":
+        return VersionedTable(self.spark, self.curves_path, self.manifest_path, CURVE_SCHEMA)
 
     def curves(self) -> DataFrame:
         """The newest complete curves version (empty before the first refresh)."""
-        version = self.current_curve_version()
-        if version is None:
-            return self.spark.createDataFrame([], CURVE_SCHEMA)
-        return self.spark.read.schema(CURVE_SCHEMA).parquet(f"{self.curves_path}/{version}")
+        return self.curve_table.read()
 
     # writes ------------------------------------------------------------------
     def stored_keys_in(self, parts: DataFrame) -> DataFrame:
@@ -222,11 +218,60 @@ class FactStore:
         dim.select(*DIM_COLUMNS).write.mode("overwrite").parquet(staging)
         self.spark.read.schema(DIM_SCHEMA).parquet(staging).write.mode("overwrite").parquet(self.dim_path)
 
-    def publish_curves(self, curves: DataFrame) -> str:
+    def publish_curves(self, curves: DataFrame, version: str | None = None) -> str:
         """Write a complete new curves version, then list it in the manifest."""
+        return self.curve_table.publish(curves.select(*CURVE_COLUMNS), version)
+
+
+def time_version() -> str:
+    """A version name that sorts after every earlier one."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"v{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+class VersionedTable:
+    """A table replaced as a whole: complete versions plus a manifest naming them.
+
+    A writer writes a new version folder, and only after that job has
+    committed appends one manifest row naming it.  Readers take the greatest
+    listed version, so they see the old or the new content, never a mix.
+    """
+
+    def __init__(self, spark: SparkSession, data_path: str, manifest_path: str, schema: T.StructType):
+        self.spark = spark
+        self.data_path = data_path.rstrip("/")
+        self.manifest_path = manifest_path.rstrip("/")
+        self.schema = schema
+
+    def _manifest(self) -> DataFrame | None:
+        try:
+            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            m.limit(0).collect()
+            return m
+        except AnalysisException:
+            return None
+
+    def current_version(self) -> str | None:
+        m = self._manifest()
+        if m is None:
+            return None
+        row = m.agg(F.max("version").alias("v")).first()
+        return row["v"] if row else None
+
+    def has_version(self, version: str) -> bool:
+        m = self._manifest()
+        return m is not None and m.where(F.col("version") == version).limit(1).count() > 0
+
+    def read(self) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.data_path}/{version}")
+
+    def publish(self, df: DataFrame, version: str | None = None) -> str:
+        version = version or time_version()
+        df.write.mode("overwrite").parquet(f"{self.data_path}/{version}")
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        version = f"v{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        curves.select(*CURVE_COLUMNS).write.mode("errorifexists").parquet(f"{self.curves_path}/{version}")
         entry = self.spark.createDataFrame([(version, now)], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version
