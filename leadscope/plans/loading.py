@@ -50,21 +50,34 @@ def stage_responses(raw: DataFrame) -> DataFrame:
     return staged.checkpoint()
 
 
-def load_staged(store: FactStore, staged: DataFrame, load_id: str, latest_wins: bool = False) -> DataFrame:
-    """Append the staged batch; return the fact rows this load stored."""
+def load_staged(
+    store: FactStore, staged: DataFrame, load_id: str, merge: bool = False, latest_wins: bool = False
+) -> bool:
+    """Load a staged batch; return whether stored rows were replaced.
+
+    Without ``merge`` stored keys are skipped (the first stored write wins).
+    With ``merge`` stored and incoming versions compete on arrival, so the
+    result does not depend on the order batches are loaded in.
+    """
     rows = staged.where(F.col("position").isNotNull())
     parts = with_fact_kind(rows).select(FACT_KIND, part_date().alias(PART_DATE)).distinct()
     winners = pick_first_arrivals(rows, latest_wins=latest_wins)
-    stored = store.append_new_facts(winners, parts, load_id)
+    if merge:
+        replaced = store.merge_facts(winners, parts, load_id, latest_wins=latest_wins)
+    else:
+        store.append_new_facts(winners, parts, load_id)
+        replaced = False
     markers = staged.where(F.col("reason").isNotNull())
     store.append_quarantine(markers.select("response_id", "file_name", "http_status", "reason"))
-    return stored
+    return replaced
 
 
 def load_responses(store: FactStore, raw: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Load raw responses into ``store``, first arrival winning per key."""
+    """Load raw responses into ``store``, skipping stored keys; return the rows stored."""
     store.create_missing()
-    return load_staged(store, stage_responses(raw), load_id or new_load_id())
+    load_id = load_id or new_load_id()
+    load_staged(store, stage_responses(raw), load_id)
+    return store.loaded(load_id)
 
 
 def refresh_curves(store: FactStore) -> DataFrame:
@@ -77,40 +90,13 @@ def refresh_curves(store: FactStore) -> DataFrame:
 def upsert_responses(store: FactStore, raw: DataFrame) -> DataFrame:
     """Load raw responses so that the latest arrival replaces stored values.
 
-    Within the batch the latest arrival wins per key (ties to the largest
-    id).  Only partitions the batch touches are rewritten: their stored rows
-    whose key the batch does not hold are kept, the batch's rows are added,
-    and the result replaces those partitions (dynamic partition overwrite).
-    The new content is staged first, since a partition cannot be read and
-    overwritten by the same job.
+    Per key the version of the latest arrival wins (ties to the largest
+    id), whether it is stored or in the batch; keys the batch does not touch
+    keep their rows, and only partitions the batch touches are rewritten.
+    Loading the same responses twice gives the same tables.
     """
     store.create_missing()
-    staged = stage_responses(raw)
-    rows = staged.where(F.col("position").isNotNull())
-    winners = (
-        pick_first_arrivals(rows, latest_wins=True)
-        .select(FACT_KIND, *FACT_COLUMNS)
-        .withColumn(PART_DATE, part_date())
-    )
-    load_id = new_load_id("upsert")
-    winners = winners.withColumn("load_id", F.lit(load_id))
-    parts = winners.select(FACT_KIND, PART_DATE).distinct()
-    stored = store.facts().join(F.broadcast(parts), [FACT_KIND, PART_DATE], "left_semi")
-    key_cols = (FACT_KIND, PART_DATE, *ACTUAL_KEY)
-    fetch_key = F.when(F.col(FACT_KIND) == "forecast", F.col("fetch_time"))
-    w_keys = winners.select(*key_cols, fetch_key.alias("_kf"))
-    s = stored.withColumn("_kf", fetch_key)
-    cond = [s[c].eqNullSafe(w_keys[c]) for c in (*key_cols, "_kf")]
-    kept = s.join(w_keys, cond, "left_anti").drop("_kf")
-    content = kept.unionByName(winners.select(*kept.columns))
-    staging = f"{store.root}/_staging/{load_id}"
-    content.write.mode("errorifexists").partitionBy(FACT_KIND, PART_DATE).parquet(staging)
-    spark = store.spark
-    staged_parts = spark.read.schema(store.facts().schema).parquet(staging)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged_parts.write.mode("overwrite").partitionBy(FACT_KIND, PART_DATE).parquet(store.facts_path)
-    markers = staged.where(F.col("reason").isNotNull())
-    store.append_quarantine(markers.select("response_id", "file_name", "http_status", "reason"))
+    load_staged(store, stage_responses(raw), new_load_id("upsert"), merge=True, latest_wins=True)
     return store.facts_output()
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadscope.operators.facts import FACT_KIND
+from leadscope.operators.facts import FACT_KIND, rank_versions
 from leadscope.schemas import (
     ACTUAL_KEY,
     CURVE_COLUMNS,
@@ -44,9 +44,15 @@ from leadscope.schemas import (
 PART_DATE = "part_date"
 LOAD_ID = "load_id"
 
+# Facts are stored with their provenance (the response they came from and
+# when it arrived), so that a later load can tell which version arrived first.
+PROVENANCE = ["arrival_time", "response_id"]
+
 STORED_FACT_SCHEMA = T.StructType(
     list(FACT_SCHEMA.fields)
     + [
+        T.StructField("arrival_time", T.TimestampNTZType()),
+        T.StructField("response_id", T.LongType()),
         T.StructField(LOAD_ID, T.StringType()),
         T.StructField(FACT_KIND, T.StringType()),
         T.StructField(PART_DATE, T.DateType()),
@@ -193,7 +199,7 @@ class FactStore:
         null-safe equality, so a reload of the same rows adds nothing.  Both
         fact kinds are written in one job, tagged with ``load_id``.
         """
-        batch = winners.select(FACT_KIND, *FACT_COLUMNS).withColumn(PART_DATE, part_date())
+        batch = winners.select(FACT_KIND, *FACT_COLUMNS, *PROVENANCE).withColumn(PART_DATE, part_date())
         batch = batch.withColumn("_key_fetch", key_fetch())
         stored = self.stored_keys_in(parts)
         cond = [batch[c].eqNullSafe(stored[c]) for c in (FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch")]
@@ -207,6 +213,36 @@ class FactStore:
         """The fact rows stored by one load, in the published column order."""
         return self.facts().where(F.col(LOAD_ID) == F.lit(load_id)).select(FACT_KIND, *FACT_COLUMNS)
 
+    def merge_facts(self, winners: DataFrame, parts: DataFrame, load_id: str, latest_wins: bool = False) -> bool:
+        """Merge batch winners so that per key the earliest (or latest) arrival is kept.
+
+        New keys are appended.  When some batch key is already stored, the
+        partitions the batch touches are re-ranked together with the batch
+        (stored and incoming versions of a key compete on arrival time, then
+        response id) and replaced with dynamic partition overwrite, staged
+        first because a partition cannot be read and overwritten by one job.
+        Rows the batch supplies are tagged with ``load_id``.  Returns whether
+        stored rows were replaced.
+        """
+        batch = winners.select(FACT_KIND, *FACT_COLUMNS, *PROVENANCE).withColumn(PART_DATE, part_date())
+        batch = batch.withColumn(LOAD_ID, F.lit(load_id))
+        stored_keys = self.stored_keys_in(parts)
+        probe = batch.withColumn("_key_fetch", key_fetch())
+        cond = [probe[c].eqNullSafe(stored_keys[c]) for c in (FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch")]
+        if probe.join(stored_keys, cond, "left_semi").limit(1).count() == 0:
+            self.append_new_facts(winners, parts, load_id)
+            return False
+        stored = self.facts().join(F.broadcast(parts), [FACT_KIND, PART_DATE], "left_semi")
+        both = stored.unionByName(batch.select(*stored.columns))
+        ranked = rank_versions(both.drop(FACT_KIND), latest_wins=latest_wins)
+        content = ranked.where(F.col("_winner")).select(*STORED_FACT_SCHEMA.fieldNames())
+        staging = f"{self.root}/_staging/{load_id}-{uuid.uuid4().hex[:8]}"
+        content.write.mode("errorifexists").partitionBy(FACT_KIND, PART_DATE).parquet(staging)
+        staged = self.spark.read.schema(STORED_FACT_SCHEMA).parquet(staging)
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        staged.write.mode("overwrite").partitionBy(FACT_KIND, PART_DATE).parquet(self.facts_path)
+        return True
+
     def append_quarantine(self, rows: DataFrame) -> None:
         """Append quarantined responses not listed yet."""
         known = self.quarantine().select("response_id")

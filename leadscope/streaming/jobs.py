@@ -5,8 +5,9 @@ stream; every micro-batch is a bounded DataFrame handled with the batch
 code.  Progress lives in the checkpoint location, so a stopped or crashed
 job resumes where it left off, and each batch is made idempotent on its own:
 
-* facts are appended only for keys not stored yet, tagged with the batch id,
-  so a replayed batch adds nothing and its stored rows can still be found;
+* facts are merged so that per key the earliest arrival is kept whatever
+  the delivery order (new keys are appended, displaced versions replaced),
+  tagged with the batch id, so a replayed batch changes nothing;
 * the streaming curve is published as a version named after the batch id,
   and a batch whose version already exists is not applied again.
 
@@ -74,7 +75,7 @@ def incremental_ingest(
     store.create_missing()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_staged(store, stage_responses(batch), batch_load_id(batch_id))
+        load_staged(store, stage_responses(batch), batch_load_id(batch_id), merge=True)
 
     stream = archive_stream(spark, archive_path, files_per_batch)
     _run(stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint))
@@ -136,9 +137,15 @@ def streaming_error_curve(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         load_id = batch_load_id(batch_id)
-        load_staged(store, stage_responses(batch), load_id)
+        replaced = load_staged(store, stage_responses(batch), load_id, merge=True)
         if table.has_version(load_id):
             return
+        if replaced:
+            # An earlier-arriving version displaced a stored one, so pairs
+            # counted before may have changed: recount from the stored facts.
+            pairs = forecast_pairs(store.fact_actual(), store.fact_forecast(), store.dim_cities())
+            table.publish(mae_by_city_lead(pairs).select(*CURVE_COLUMNS).coalesce(8), load_id)
+            return
         delta = mae_by_city_lead(_delta_pairs(store, load_id))
         table.publish(_add_curves(table.read(), delta).coalesce(8), load_id)
 
