@@ -240,3 +240,32 @@ def test_attach_cities_drops_unknown_points(spark):
     raw_pairs = pairs_from_rows(hourly_rows(decode_responses(raw)), ["temperature_2m"])
     empty_dim = london_dim(spark).where("city_name = 'Kwidzyn'")
     assert attach_cities(raw_pairs, empty_dim).count() == 0
+
+
+def test_fetcher_records_every_request_and_failure(spark):
+    from leadscope.sources.fetch import fetch_payloads, response_rows
+
+    # A made-up transport standing in for the provider: fails batches whose
+    # first latitude is negative, answers the others with a one-hour body.
+    def transport(lats, lons):
+        if lats[0] < 0:
+            return None, None, "ReadTimeout: made up for the test"
+        objs = [
+            {"latitude": a, "longitude": b, "hourly": {"time": ["2026-07-30T10:00"], "temperature_2m": [1.0]}}
+            for a, b in zip(lats, lons)
+        ]
+        return 200, json.dumps(objs), None
+
+    cities = spark.createDataFrame(
+        [(float(i) - 3.0, float(i)) for i in range(7)] + [(None, 1.0), (0.0, 3.0)],
+        "req_latitude double, req_longitude double",
+    )
+    fetched = fetch_payloads(cities, transport, dt.datetime(2026, 7, 30, 10), batch_size=2).collect()
+    points = sorted((a, b) for r in fetched for a, b in zip(r.req_latitudes, r.req_longitudes))
+    assert points == sorted({(float(i) - 3.0, float(i)) for i in range(7)})
+    assert all(r.file_name.startswith("raw_weather_2026-07-30_10-00_") for r in fetched)
+    failed = [r for r in fetched if r.http_status is None]
+    assert all(r.req_latitudes[0] < 0 and r.error for r in failed)
+    raw = response_rows(fetch_payloads(cities, transport, dt.datetime(2026, 7, 30, 10), batch_size=2))
+    clean = clean_hourly(raw).collect()
+    assert len(clean) == sum(r.points for r in fetched if r.http_status == 200)
