@@ -19,7 +19,7 @@ from leadscope.streaming import jobs as streams
 
 # Archive files per micro-batch, so that a stream over the archive runs as
 # several batches, as it would while responses keep arriving.
-FILES_PER_BATCH = 4
+FILES_PER_BATCH = 64
 
 
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
