@@ -88,17 +88,14 @@ def signatures(owner: np.ndarray, keys: np.ndarray, counts: np.ndarray, texts: i
     return found
 
 
-def bag_similarity(left: list[str], right: list[str], span: int) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingle bags of each pair of texts."""
-    pairs = len(left)
-    owner, keys, counts = shingle_bags([*left, *right], span)
-    pair, side = owner % max(1, pairs), owner >= pairs
-    order = np.lexsort((side, keys, pair))
-    pair, side, keys, counts = pair[order], side[order], keys[order], counts[order]
-    both = np.flatnonzero((pair[1:] == pair[:-1]) & (keys[1:] == keys[:-1]))
-    common = np.bincount(pair[both], weights=np.minimum(counts[both], counts[both + 1]), minlength=pairs)
-    total = np.bincount(pair, weights=counts, minlength=pairs)
-    return common / np.maximum(total - common, 1)
+def flat_bags(texts: list[str | None], span: int) -> list[np.ndarray]:
+    """Each text's bag as a set of 32-bit numbers, where the n-th time of a shingle is an element of its own."""
+    owner, keys, counts = shingle_bags(texts, span)
+    ends = np.cumsum(counts)
+    time = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
+    elements = (mixed(np.repeat(keys, counts) + time.astype(np.uint64) * STEP) >> np.uint64(32)).astype(np.uint32)
+    starts = np.searchsorted(np.repeat(owner, counts), np.arange(len(texts) + 1))
+    return [elements[start:end].view(np.int32) for start, end in zip(starts, starts[1:])]
 
 
 def _measure(bands: int, rows: int, span: int):
@@ -124,21 +121,30 @@ def _measure(bands: int, rows: int, span: int):
     return measure
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, span: int, least: float) -> DataFrame:
-    """The ``a, b`` pairs whose texts are at least ``least`` similar."""
+def _bags(texts: DataFrame, span: int) -> DataFrame:
+    """``node, bag`` of ``doc_id, text``."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks([batch], "left", 2_000_000):
-                similar = bag_similarity(chunk.column("left").to_pylist(), chunk.column("right").to_pylist(), span)
-                yield chunk.select(["a", "b"]).filter(pa.array(similar >= least))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            bags = pa.array(flat_bags(chunk.column("text").to_pylist(), span), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), bags], names=["node", "bag"])
+
+    return texts.mapInArrow(cut, "node long, bag array<int>")
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
 
+def _similar_pairs(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """The ``a, b`` pairs whose bags have a weighted Jaccard similarity of at least ``least``."""
+    left, right = (bags.select(F.col("node").alias(x), F.col("bag").alias(f"bag_{x}")) for x in "ab")
+    common = F.size(F.array_intersect("bag_a", "bag_b"))
+    return (
+        pairs.join(left, "a")
+        .join(right, "b")
+        .where(common >= (F.size("bag_a") + F.size("bag_b") - common) * F.lit(least))
+        .select("a", "b")
+    )
 
-def _links(members: DataFrame, texts: DataFrame, span: int, least: float) -> DataFrame | None:
+
+def _links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame | None:
     """``node, component`` of all documents that are linked within the ``bucket, node`` members.
 
     Comparing all pairs of a bucket would take quadratic time for a large group
@@ -148,36 +154,40 @@ def _links(members: DataFrame, texts: DataFrame, span: int, least: float) -> Dat
     left of every bucket is connected, so that no link between two components is
     missed.
     """
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    reach = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("reach"))
+    members = members.join(reach, "node")
     links, placed, centres = None, None, 1
     while True:
         if placed is None:
             now = members.withColumn("component", F.col("node"))
         else:
             now = members.join(placed, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        member = F.struct("node", "component")
-        chosen = F.array_distinct(
-            F.array(*[F.min_by(member, F.xxhash64(F.lit(n), "bucket", "node")) for n in range(centres)])
-        )
-        mixed_buckets = (
-            now.groupBy("bucket")
-            .agg(F.min("component").alias("_low"), F.max("component").alias("_high"), chosen.alias("centres"))
-            .where("_low <> _high")
-            .select("bucket", "centres")
+        parted = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = staged(now.join(parted.where("low <> high").select("bucket"), "bucket"), "bucket-members")
+        if members.isEmpty():
+            return placed
+        # The node of each slot that meets most others is a centre: of a group of
+        # copies it is the one closest to their original.  Slots don't depend on the
+        # bucket, so buckets with the same members have the same centres.
+        chosen = (
+            members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("slot"))
+            .agg(F.max(F.struct("reach", "node", "component")).alias("centre"))
+            .select("bucket", "centre")
         )
-        members = staged(now.join(mixed_buckets, "bucket"), "bucket-members")
         pairs = (
-            members.select("node", "component", F.explode("centres").alias("centre"))
+            members.join(chosen, "bucket")
             .where("component <> centre.component")
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
             .distinct()
         )
-        if members.isEmpty():
-            return placed
-        found = staged(_similar_pairs(pairs, texts, span, least), "links")
-        links = found if links is None else links.unionByName(found)
-        placed = components(links)
-        members = members.where(~F.array_contains(F.col("centres.node"), F.col("node"))).select("bucket", "node")
-        centres = min(64, centres * 4)
+        found = staged(_similar_pairs(pairs, bags, least), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            placed = components(links)
+        done = chosen.select("bucket", "centre.node")
+        members = members.join(done, ["bucket", "node"], "left_anti").drop("component")
+        centres *= 16
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, span: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
@@ -204,7 +214,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, span: int = 5, bands: i
     shared = placed_in.groupBy("bucket").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low <> _high")
     members = staged(placed_in.join(shared.select("bucket"), "bucket"), "candidates")
     involved = members.select(F.col("node").alias("doc_id")).distinct()
-    placed = _links(members, staged(texts.join(involved, "doc_id"), "candidate-texts"), span, least)
+    placed = _links(members, staged(_bags(texts.join(involved, "doc_id"), span), "bags"), least)
     classes = measured.select("doc_id", "content").join(first.select("content", "node"), "content")
     if placed is not None:
         classes = classes.join(placed, "node", "left").withColumn("node", F.coalesce("component", "node"))
