@@ -1,6 +1,8 @@
 """Column functions for the two time axes.
 
-All timestamps are zone-less UTC wall-clock hours (``timestamp_ntz``).
+All timestamps are zone-less UTC wall-clock hours (``timestamp_ntz``).  They are
+never cast to a zoned timestamp, so nothing here depends on the session's time
+zone or its clock changes.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ def fetch_time_from_name(name: Column | str) -> Column:
 
 def floor_hour(ts: Column | str) -> Column:
     """Truncate a zone-less timestamp to its whole hour, staying zone-less."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    ts = _col(ts)
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
+    return ts - past
 
 
 def format_fetch_stamp(ts: Column | str) -> Column:
@@ -42,18 +46,29 @@ def parse_target_time(text: Column | str) -> Column:
     return _col(text).try_cast("timestamp_ntz")
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the same zone-less clock."""
+    ts = _col(ts)
+    minutes = F.unix_date(ts.cast("date")).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00 on the same zone-less clock."""
+    return F.floor(epoch_micros(ts) / 1_000_000)
+
+
 def lead_hours(fetch_time: Column | str, time: Column | str) -> Column:
     """Signed whole hours from fetch to target, truncated toward zero."""
-    return F.timestamp_diff("HOUR", _col(fetch_time), _col(time))
+    return ((epoch_micros(time) - epoch_micros(fetch_time)) / 3_600_000_000).cast("bigint")
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Fractional minutes from ``start`` to ``end``."""
-    seconds = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return seconds.cast("double") / F.lit(60_000_000.0)
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / F.lit(60_000_000.0)
 
 
 def add_hours(ts: Column | str, hours: Column | int) -> Column:
     """Shift a zone-less timestamp by a whole number of hours."""
     h = hours if isinstance(hours, Column) else F.lit(hours)
-    return F.timestamp_add("HOUR", h, _col(ts))
+    return _col(ts) + F.make_dt_interval(F.lit(0), h.cast("int"))

@@ -93,7 +93,8 @@ def city_rank(curves: DataFrame, lead: int = 24) -> DataFrame:
     at = curves.where(
         (F.col("how_many_hours_before") == F.lit(lead)) & F.col("error").isNotNull()
     ).select("city_id", "city_name", "country", "error", "valid_count")
-    ranked = dense_position_rank(at, "error", "rank")
+    # Ranks are joined back by the exact error, so each mean must be computed once.
+    ranked = dense_position_rank(at.checkpoint(), "error", "rank")
     return ranked.select("city_id", "city_name", "country", "error", "valid_count", "rank")
 
 
@@ -186,9 +187,10 @@ def error_growth_fit(pairs: DataFrame) -> DataFrame:
         F.avg("y").alias("my"),
         F.covar_pop("x", "y").alias("cxy"),
         F.var_pop("x").alias("vx"),
+        (F.min("x") < F.max("x")).alias("spread"),
     )
-    # A positive variance of x means at least two distinct leads.
-    fitted = stats.where(F.col("vx") > 0)
+    # With one distinct lead the variance may still round to just above zero.
+    fitted = stats.where("spread")
     slope = F.col("cxy") / F.col("vx")
     return fitted.select(
         "city_id",

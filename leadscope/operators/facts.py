@@ -69,14 +69,19 @@ def pick_first_arrivals(rows: DataFrame, latest_wins: bool = False) -> DataFrame
     return ranked.where(F.col("_winner")).drop("_winner", "_first", "_key_fetch")
 
 
-def pairs_from_rows(rows: DataFrame, measures: list[str], min_lead: int = 1) -> DataFrame:
+def pairs_from_rows(
+    rows: DataFrame, measures: list[str], min_lead: int = 1, max_lead: int | None = None
+) -> DataFrame:
     """Forecast/actual pairs straight from cleaned rows, without a join.
 
-    Returns one row per winning forecast with ``lead_time >= min_lead`` whose
-    hour and place has a winning actual, with ``actual_<m>`` and
-    ``forecast_<m>`` for each measure.
+    Returns one row per winning forecast with a lead from ``min_lead`` to
+    ``max_lead`` (unlimited if None) whose hour and place has a winning actual.
+    Other leads are dropped before the rows are shuffled.  There are ``actual_<m>`` and
+    ``forecast_<m>`` columns for each measure.
     """
-    ranked = rank_versions(rows, carry_first=measures)
+    lead = F.col("lead_time")
+    wanted = lead >= F.lit(min_lead) if max_lead is None else lead.between(min_lead, max_lead)
+    ranked = rank_versions(rows.where((lead == 0) | wanted), carry_first=measures)
     scored = ranked.where(
         F.col("_winner")
         & (F.col(FACT_KIND) == "forecast")

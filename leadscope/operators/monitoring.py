@@ -24,12 +24,12 @@ def fetch_failures(decoded: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(decoded: DataFrame, limit_minutes: float = 60.0) -> DataFrame:
-    """Responses archived more than ``limit_minutes`` after their fetch time."""
+def late_arrivals(decoded: DataFrame, limit: float = 60.0) -> DataFrame:
+    """Responses archived more than ``limit`` minutes after their fetch time."""
     delay = minutes_between("fetch_time", "arrival_time")
     return decoded.select(
         "response_id", "file_name", "fetch_time", "arrival_time", delay.alias("delay_minutes")
-    ).where(F.col("delay_minutes") > F.lit(limit_minutes))
+    ).where(F.col("delay_minutes") > F.lit(limit))
 
 
 def refetch_conflicts(decoded: DataFrame) -> DataFrame:

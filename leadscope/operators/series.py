@@ -13,17 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadscope.functions.timefns import add_hours, floor_hour
+from leadscope.functions.timefns import add_hours, epoch_seconds, floor_hour
 from leadscope.schemas import MEASURES, PLACE
 
 HOUR_SECONDS = 3600
 
 
-def _epoch_seconds(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.unix_seconds(c.cast("timestamp"))
-
-
 def rain_events(actual: DataFrame) -> DataFrame:
     """Maximal runs of consecutive wet hours per place, with their totals.
 
@@ -34,7 +29,7 @@ def rain_events(actual: DataFrame) -> DataFrame:
     wet = actual.where(F.col("precipitation") > 0).select(*PLACE, "time", "precipitation")
     w = Window.partitionBy(*PLACE).orderBy("time")
     runs = wet.withColumn(
-        "_run", _epoch_seconds("time") - F.row_number().over(w) * F.lit(HOUR_SECONDS)
+        "_run", epoch_seconds("time") - F.row_number().over(w) * F.lit(HOUR_SECONDS)
     )
     return runs.groupBy(*PLACE, "_run").agg(
         F.min("time").alias("start_time"),
@@ -72,8 +67,8 @@ def interpolate_missing_actuals(actual: DataFrame, max_gap: int = 6) -> DataFram
         "gap_hours",
         F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("time"),
     )
-    span_s = (_epoch_seconds("t1") - _epoch_seconds("t0")).cast("double")
-    frac = (_epoch_seconds("time") - _epoch_seconds("t0")).cast("double") / span_s
+    span_s = (epoch_seconds("t1") - epoch_seconds("t0")).cast("double")
+    frac = (epoch_seconds("time") - epoch_seconds("t0")).cast("double") / span_s
     return filled.select(
         *PLACE,
         F.col("time").cast("timestamp_ntz").alias("time"),
@@ -163,7 +158,7 @@ def handle_missing(clean: DataFrame, measures: list[str] | None = None) -> DataF
     series = Window.partitionBy("response_id", *PLACE).orderBy("time")
     before = series.rowsBetween(Window.unboundedPreceding, -1)
     after = series.rowsBetween(1, Window.unboundedFollowing)
-    t = _epoch_seconds("time").cast("double")
+    t = epoch_seconds("time").cast("double")
     cols = []
     for m in measures:
         point = F.when(F.col(m).isNotNull(), F.struct(t.alias("t"), F.col(m).alias("v")))

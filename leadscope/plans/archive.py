@@ -14,6 +14,7 @@ partitioning without a join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadscope.operators.cleaning import hourly_rows
 from leadscope.operators.facts import pairs_from_rows, pick_first_arrivals, split_facts
@@ -53,20 +54,37 @@ def archive_tables(
 
 
 def pairs_from_raw(
-    raw: DataFrame, dim: DataFrame, measures: list[str], city: str | None = None
+    raw: DataFrame,
+    dim: DataFrame,
+    measures: list[str],
+    city: str | None = None,
+    leads: tuple[int, int | None] = (1, None),
 ) -> DataFrame:
-    """Measure pairs with their city, from raw responses."""
+    """Measure pairs with their city, from raw responses; ``leads`` are the first and last scored."""
     places = city_points(dim, city) if city is not None else None
-    raw_pairs = pairs_from_rows(_rows(raw, places), measures)
+    raw_pairs = pairs_from_rows(_rows(raw, places), measures, *leads)
     return attach_cities(raw_pairs, dim, city)
 
 
 def archive_measure_pairs(
-    spark: SparkSession, data_dir: str, measures: list[str], city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    measures: list[str],
+    city: str | None = None,
+    leads: tuple[int, int | None] = (1, None),
 ) -> DataFrame:
-    return pairs_from_raw(read_raw_responses(spark, data_dir), read_dim_cities(spark, data_dir), measures, city)
+    raw, dim = read_raw_responses(spark, data_dir), read_dim_cities(spark, data_dir)
+    return pairs_from_raw(raw, dim, measures, city, leads)
 
 
-def archive_pairs(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
-    """Temperature pairs over the archive, optionally for one city name."""
-    return temperature_pairs(archive_measure_pairs(spark, data_dir, ["temperature_2m"], city))
+def archive_pairs(
+    spark: SparkSession, data_dir: str, city: str | None = None, leads: tuple[int, int | None] = (1, None)
+) -> DataFrame:
+    """Temperature pairs over the archive, optionally for one city name and some leads."""
+    return temperature_pairs(archive_measure_pairs(spark, data_dir, ["temperature_2m"], city, leads))
+
+
+def archive_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actual table alone; only rows at lead 0 are shuffled."""
+    rows = _rows(read_raw_responses(spark, data_dir), None).where(F.col("lead_time") == 0)
+    return split_facts(pick_first_arrivals(rows))[0]

@@ -17,7 +17,7 @@ from leadscope.operators.cleaning import clean_hourly as clean_of
 from leadscope.operators.cleaning import hourly_rows
 from leadscope.operators.cleaning import range_audit as audit_of
 from leadscope.operators.facts import split_facts, weather_rows
-from leadscope.plans.archive import archive_pairs, archive_tables, facts_from_raw
+from leadscope.plans.archive import archive_actuals, archive_pairs, archive_tables, facts_from_raw
 from leadscope.sources.payloads import decode_responses
 from leadscope.sources.payloads import read_payloads as payloads_of
 from leadscope.sources.tables import read_city_config, read_dim_cities, read_raw_responses
@@ -76,22 +76,22 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    actual, _ = archive_tables(spark, data_dir)
+    actual = archive_actuals(spark, data_dir)
     return series.rain_events(actual)
 
 
 def interpolate_missing_actuals(spark: SparkSession, data_dir: str, max_gap: int = 6) -> DataFrame:
-    actual, _ = archive_tables(spark, data_dir)
+    actual = archive_actuals(spark, data_dir)
     return series.interpolate_missing_actuals(actual, max_gap)
 
 
 def missing_actual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    actual, _ = archive_tables(spark, data_dir)
+    actual = archive_actuals(spark, data_dir)
     return series.missing_actual_hours(actual, read_dim_cities(spark, data_dir))
 
 
 def actual_jumps(spark: SparkSession, data_dir: str, limit: float = 8.0) -> DataFrame:
-    actual, _ = archive_tables(spark, data_dir)
+    actual = archive_actuals(spark, data_dir)
     return series.actual_jumps(actual, limit)
 
 
@@ -121,8 +121,8 @@ def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.fetch_failures(_decoded(spark, data_dir))
 
 
-def late_arrivals(spark: SparkSession, data_dir: str, limit_minutes: float = 60.0) -> DataFrame:
-    return monitoring.late_arrivals(_decoded(spark, data_dir), limit_minutes)
+def late_arrivals(spark: SparkSession, data_dir: str, limit: float = 60.0) -> DataFrame:
+    return monitoring.late_arrivals(_decoded(spark, data_dir), limit)
 
 
 def refetch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def error_at_lead(
 ) -> DataFrame:
     """One city's error and sample count at exactly ``lead`` hours."""
     name = _city(spark, data_dir, city)
-    return acc.error_at_lead(acc.accuracy_curve(archive_pairs(spark, data_dir, name)), lead)
+    return acc.error_at_lead(acc.accuracy_curve(archive_pairs(spark, data_dir, name, (lead, lead))), lead)
 
 
 def mae_by_city_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +143,15 @@ def mae_by_lead_day(spark: SparkSession, data_dir: str, city: str | None = None)
 
 def kpi_labels(spark: SparkSession, data_dir: str, lead: int = 24) -> DataFrame:
     """Dashboard tiles per city at ``lead``."""
-    return acc.kpi_labels(acc.mae_by_city_lead(archive_pairs(spark, data_dir)), lead)
+    return acc.kpi_labels(acc.mae_by_city_lead(archive_pairs(spark, data_dir, leads=(lead, lead))), lead)
 
 
 def country_error(spark: SparkSession, data_dir: str, lead: int = 24) -> DataFrame:
-    return acc.country_error(acc.mae_by_city_lead(archive_pairs(spark, data_dir)), lead)
+    return acc.country_error(acc.mae_by_city_lead(archive_pairs(spark, data_dir, leads=(lead, lead))), lead)
 
 
 def city_rank_24h(spark: SparkSession, data_dir: str, lead: int = 24) -> DataFrame:
-    return acc.city_rank(acc.mae_by_city_lead(archive_pairs(spark, data_dir)), lead)
+    return acc.city_rank(acc.mae_by_city_lead(archive_pairs(spark, data_dir, leads=(lead, lead))), lead)
 
 
 def bias_by_lead(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
@@ -167,11 +167,11 @@ def error_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_error_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return acc.daily_error_trend(archive_pairs(spark, data_dir))
+    return acc.daily_error_trend(archive_pairs(spark, data_dir, leads=(1, 24)))
 
 
 def rolling_mae_7d(spark: SparkSession, data_dir: str, lead: int = 24) -> DataFrame:
-    return acc.rolling_mae_7d(archive_pairs(spark, data_dir), lead)
+    return acc.rolling_mae_7d(archive_pairs(spark, data_dir, leads=(lead, lead)), lead)
 
 
 def worst_forecasts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -108,7 +108,8 @@ def append_to_archive(spark: SparkSession, raw: DataFrame, path: str) -> DataFra
     existing = _existing(spark, path, ARCHIVE_SCHEMA)
     if existing is not None:
         dates = rows.select("fetch_date").distinct()
-        known = existing.join(F.broadcast(dates), "fetch_date", "left_semi").select("fetch_date", "response_id")
+        same_date = existing["fetch_date"].eqNullSafe(dates["fetch_date"])
+        known = existing.join(F.broadcast(dates), same_date, "left_semi").select("fetch_date", "response_id")
         cond = [rows["fetch_date"].eqNullSafe(known["fetch_date"]), rows["response_id"] == known["response_id"]]
         rows = rows.join(known, cond, "left_anti")
     rows.write.mode("append").partitionBy("fetch_date").parquet(path)
@@ -141,7 +142,8 @@ def write_dated_bodies(spark: SparkSession, raw: DataFrame, path: str) -> DataFr
     existing = _existing(spark, path, part_schema, reader="json")
     if existing is not None:
         days = rows.select("year", "month", "day").distinct()
-        known = existing.join(F.broadcast(days), ["year", "month", "day"], "left_semi").select("response_id")
+        same_day = [existing[part].eqNullSafe(days[part]) for part in ("year", "month", "day")]
+        known = existing.join(F.broadcast(days), same_day, "left_semi").select("response_id")
         rows = rows.join(known, "response_id", "left_anti")
     rows.write.mode("append").partitionBy("year", "month", "day").option("compression", "gzip").json(path)
     return read_dated_bodies(spark, path)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadscope.functions.timefns import epoch_micros
 from leadscope.schemas import MEASURES
 
 # transport(latitudes, longitudes) -> (http_status or None, body or None, error or None)
@@ -145,13 +146,16 @@ def fetch_payloads(
     return spread.mapInPandas(_caller(transport, fetch_time, stamp), FETCH_SCHEMA)
 
 
-def response_rows(fetched: DataFrame, id_base: int = 0) -> DataFrame:
+def response_rows(fetched: DataFrame) -> DataFrame:
     """Fetched requests in the shape of the raw response archive.
 
-    A batch's request point is recorded as its first point.
+    The id joins the fetch hour with the batch, so every hour's responses have
+    ids of their own and repeating a fetch gives the same ones.  A batch's
+    request point is recorded as its first point.
     """
+    hour = F.floor(epoch_micros("fetch_time") / 3_600_000_000)
     return fetched.select(
-        (F.lit(id_base) + F.col("batch_id")).cast("bigint").alias("response_id"),
+        (hour * (1 << 24) + F.col("batch_id")).cast("bigint").alias("response_id"),
         "file_name",
         "arrival_time",
         F.col("req_latitudes")[0].alias("req_latitude"),

@@ -13,11 +13,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadscope.functions.timefns import fetch_time_from_name, parse_target_time
 from leadscope.schemas import MEASURES, PAYLOAD_SCHEMA, RAW_COLUMNS
 
 
+BODY_SCHEMA = T.StructType([T.StructField("all", PAYLOAD_SCHEMA), T.StructField("end", T.IntegerType())])
+
+
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
@@ -60,6 +64,18 @@ def _hour_count(located: Column) -> Column:
     return F.aggregate(located, F.lit(0), lambda acc, o: acc + F.size(o["hourly"]["time"]))
 
 
+def _whole_body() -> Column:
+    """The body as a field of an object, always as a list, with a field after it.
+
+    A parser stops after the first value of a text.  Here it must reach ``end``,
+    so a body with anything after its value is invalid.
+    """
+    single = F.col("body").rlike(r"^\s*\{")
+    return F.when(single, F.concat(F.lit('{"all":['), "body", F.lit('],"end":0}'))).otherwise(
+        F.concat(F.lit('{"all":'), "body", F.lit(',"end":0}'))
+    )
+
+
 def decode_responses(raw: DataFrame) -> DataFrame:
     """Parse each response and decide whether it loads.
 
@@ -74,8 +90,9 @@ def decode_responses(raw: DataFrame) -> DataFrame:
     # column, so filters on parsed fields stop above it instead of being
     # pushed into the scan with the parse copied into every condition.
     parsed_once = F.inline(
-        F.array(F.struct(F.when(status_ok, F.from_json("body", PAYLOAD_SCHEMA)).alias("_parsed")))
+        F.array(F.struct(F.when(status_ok, F.from_json(_whole_body(), BODY_SCHEMA)).alias("_body")))
     )
+    parsed = F.when(F.col("_body.end").isNotNull(), F.col("_body.all"))
     step = raw.select(
         *RAW_COLUMNS,
         fetch_time_from_name("file_name").alias("fetch_time"),
@@ -83,12 +100,15 @@ def decode_responses(raw: DataFrame) -> DataFrame:
     ).select(
         *RAW_COLUMNS,
         "fetch_time",
-        F.col("_parsed").isNotNull().alias("_is_parsed"),
-        _located(F.col("_parsed")).alias("locations"),
+        parsed.isNotNull().alias("_is_parsed"),
+        _located(parsed).alias("locations"),
     )
     loc = F.col("locations")
+    # Valid JSON that isn't made of location objects; looked at only where the schema found nothing.
+    other_json = F.try_variant_get(F.try_parse_json(_whole_body()), "$.end", "int")
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("request_failed"))
+        .when(~F.col("_is_parsed") & other_json.isNotNull(), F.lit("no_locations"))
         .when(~F.col("_is_parsed"), F.lit("unparseable"))
         .when(F.size(loc) == 0, F.lit("no_locations"))
         .when(_bad_time(loc), F.lit("bad_time"))

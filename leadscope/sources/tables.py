@@ -17,25 +17,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than task slots over all slots.
-
-    Response bodies are costly to parse per byte stored, and a small table
-    written as one file (often one row group) would be decoded by a single
-    task.  Large archives consist of many files and splits and are left
-    alone, so this never adds a shuffle at scale.
-    """
-    slots = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < slots:
-        return df.repartition(slots * 2)
-    return df
+# Session setting: into how many partitions the archive is dealt before bodies are
+# parsed.  Unset, the scan's own splits are kept and nothing is shuffled.  It
+# helps where a small archive is one file that a single task would parse.
+DECODE_PARTITIONS = "spark.leadscope.decodePartitions"
 
 
-def read_raw_responses(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def read_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive: one row per request made to the forecast provider."""
     df = spark.read.parquet(table_path(data_dir, "raw_responses"))
-    if spread:
-        df = spread_small_scan(spark, df)
+    partitions = spark.conf.get(DECODE_PARTITIONS, None)
+    if partitions:
+        df = df.repartition(int(partitions))
     return df.select(
         F.col("response_id").cast("bigint"),
         F.col("file_name").cast("string"),

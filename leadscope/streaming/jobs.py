@@ -144,10 +144,10 @@ def streaming_error_curve(
             # An earlier-arriving version displaced a stored one, so pairs
             # counted before may have changed: recount from the stored facts.
             pairs = forecast_pairs(store.fact_actual(), store.fact_forecast(), store.dim_cities())
-            table.publish(mae_by_city_lead(pairs).select(*CURVE_COLUMNS).coalesce(8), load_id)
+            table.publish(mae_by_city_lead(pairs).select(*CURVE_COLUMNS), load_id)
             return
         delta = mae_by_city_lead(_delta_pairs(store, load_id))
-        table.publish(_add_curves(table.read(), delta).coalesce(8), load_id)
+        table.publish(_add_curves(table.read(), delta), load_id)
 
     stream = archive_stream(spark, archive_path, files_per_batch)
     _run(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
@@ -200,7 +200,7 @@ def streaming_fetch_monitor(
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_load_id(batch_id)
         if not table.has_version(version):
-            table.publish(batch.coalesce(8), version)
+            table.publish(batch, version)
 
     _run(
         counts.writeStream.outputMode("complete")

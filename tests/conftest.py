@@ -10,12 +10,16 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [str(Path(__file__).resolve().parent.parent), os.environ.get("PYTHONPATH", "")]
+)
 
 
 def _build_session():
     from leadscope.session import build_session
 
-    return build_session("local[4]", "leadscope-tests", shuffle_partitions=4)
+    return build_session("local[4]", "leadscope-tests", shuffle_partitions=4, extra={"spark.leadscope.decodePartitions": "8"})
 
 
 @pytest.fixture(scope="session")
