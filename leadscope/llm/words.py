@@ -59,8 +59,9 @@ def window_hashes(hashes: np.ndarray, places: Iterable[int]) -> np.ndarray:
     count = max(0, len(hashes) - max(places))
     total = np.zeros(count, np.uint64)
     for place in places:
-        total = mixed(total + hashes[place : place + count] + np.uint64(0x9E3779B97F4A7C15))
-    return total
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += hashes[place : place + count]
+    return mixed(total)
 
 
 def window_owners(starts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
