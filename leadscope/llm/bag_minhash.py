@@ -187,7 +187,7 @@ def _links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame | Non
             placed = components(links)
         done = chosen.select("bucket", "centre.node")
         members = members.join(done, ["bucket", "node"], "left_anti").drop("component")
-        centres *= 16
+        centres *= 64
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, span: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
