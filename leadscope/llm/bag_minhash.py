@@ -144,6 +144,25 @@ def _similar_pairs(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame
     )
 
 
+def _shared_sizes(bags: DataFrame) -> DataFrame:
+    """``node, size, shared``: how large a bag is, and how much of it occurs in other bags too.
+
+    A node with several bags gets its smallest size and all that they share, so
+    that the limits drawn from them hold for each.
+    """
+    elements = bags.select("node", F.explode("bag").alias("element"))
+    lone = (
+        elements.groupBy("element")
+        .agg(F.count(F.lit(1)).alias("times"), F.min("node").alias("node"))
+        .where("times = 1")
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("lone"))
+    )
+    sizes = bags.groupBy("node").agg(F.min(F.size("bag")).alias("size"), F.sum(F.size("bag")).alias("total"))
+    shared = F.col("total") - F.coalesce("lone", F.lit(0))
+    return sizes.join(lone, "node", "left").select("node", "size", shared.alias("shared"))
+
+
 def _links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame | None:
     """``node, component`` of all documents that are linked within the ``bucket, node`` members.
 
@@ -153,10 +172,16 @@ def _links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame | Non
     leaves the bucket.  This goes on, with more centres each time, until what is
     left of every bucket is connected, so that no link between two components is
     missed.
+
+    Two bags have at most as much in common as either shares with any bag at all.
+    Where even that is too little for ``least``, the bags aren't compared; this
+    leaves out most pairs of copies that were each changed in places of their own.
     """
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
-    reach = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("reach"))
-    members = members.join(reach, "node")
+    members = members.join(_shared_sizes(bags), "node").where(F.col("shared") >= F.col("size") * F.lit(least))
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"))
+    reach = members.join(buckets, "bucket").groupBy("node").agg(F.sum("members").alias("reach"))
+    members = staged(members.join(reach, "node"), "comparable")
+    most = F.least("shared", "centre.shared")
     links, placed, centres = None, None, 1
     while True:
         if placed is None:
@@ -172,12 +197,13 @@ def _links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame | Non
         # bucket, so buckets with the same members have the same centres.
         chosen = (
             members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("slot"))
-            .agg(F.max(F.struct("reach", "node", "component")).alias("centre"))
+            .agg(F.max(F.struct("reach", "node", "component", "size", "shared")).alias("centre"))
             .select("bucket", "centre")
         )
         pairs = (
             members.join(chosen, "bucket")
             .where("component <> centre.component")
+            .where(most >= (F.col("size") + F.col("centre.size") - most) * F.lit(least))
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
             .distinct()
         )
