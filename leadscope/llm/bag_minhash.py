@@ -27,6 +27,7 @@ from leadscope.llm.components import components
 from leadscope.llm.words import mixed, split_words, window_hashes, window_owners
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
+SKETCH_WORDS = 16  # 64 bits each
 
 
 def shingle_bags(texts: list[str | None], span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,15 +122,28 @@ def _measure(bands: int, rows: int, span: int):
     return measure
 
 
+def parity_sketch(bag: np.ndarray) -> np.ndarray:
+    """Which of 1,024 bits an odd number of the bag's elements fall on.
+
+    The sketches of two bags differ in at most as many bits as the bags differ
+    in elements, since what they have in common cancels out.
+    """
+    bits = 64 * SKETCH_WORDS
+    return np.packbits(np.bincount(bag & (bits - 1), minlength=bits) & 1).view(np.int64)
+
+
 def _bags(texts: DataFrame, span: int) -> DataFrame:
-    """``node, bag`` of ``doc_id, text``."""
+    """``node, bag, sketch`` of ``doc_id, text``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            bags = pa.array(flat_bags(chunk.column("text").to_pylist(), span), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), bags], names=["node", "bag"])
+            bags = flat_bags(chunk.column("text").to_pylist(), span)
+            sketches = pa.array([parity_sketch(bag) for bag in bags], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [chunk.column("doc_id"), pa.array(bags, pa.list_(pa.int32())), sketches], names=["node", "bag", "sketch"]
+            )
 
-    return texts.mapInArrow(cut, "node long, bag array<int>")
+    return texts.mapInArrow(cut, "node long, bag array<int>, sketch array<long>")
 
 
 def _similar_pairs(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
@@ -144,11 +158,11 @@ def _similar_pairs(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame
     )
 
 
-def _shared_sizes(bags: DataFrame) -> DataFrame:
-    """``node, size, shared``: how large a bag is, and how much of it occurs in other bags too.
+def _profiles(bags: DataFrame) -> DataFrame:
+    """``node, size, shared, sketch``: how large a bag is, how much of it occurs in other bags too, its sketch.
 
-    A node with several bags gets its smallest size and all that they share, so
-    that the limits drawn from them hold for each.
+    A node with several bags gets its smallest size, all that they share and no
+    sketch, so that the limits drawn from them hold for each.
     """
     elements = bags.select("node", F.explode("bag").alias("element"))
     lone = (
@@ -158,9 +172,25 @@ def _shared_sizes(bags: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.count(F.lit(1)).alias("lone"))
     )
-    sizes = bags.groupBy("node").agg(F.min(F.size("bag")).alias("size"), F.sum(F.size("bag")).alias("total"))
+    sizes = bags.groupBy("node").agg(
+        F.min(F.size("bag")).alias("size"),
+        F.sum(F.size("bag")).alias("total"),
+        F.when(F.count(F.lit(1)) == 1, F.first("sketch")).alias("sketch"),
+    )
     shared = F.col("total") - F.coalesce("lone", F.lit(0))
-    return sizes.join(lone, "node", "left").select("node", "size", shared.alias("shared"))
+    return sizes.join(lone, "node", "left").select("node", "size", shared.alias("shared"), "sketch")
+
+
+def _may_be_similar(least: float) -> F.Column:
+    """False for a member and a centre whose profiles rule out a similarity of ``least``."""
+    sizes = F.col("size") + F.col("centre.size")
+    common = F.least("shared", "centre.shared")
+    apart = sum(
+        F.bit_count(F.col("sketch")[n].bitwiseXOR(F.col("centre.sketch")[n])) for n in range(SKETCH_WORDS)
+    )
+    # Bags of similarity s differ in (1 - s) / (1 + s) of their elements; the small term allows for rounding.
+    near = apart <= sizes * F.lit((1 - least) / (1 + least) + 1e-9)
+    return (common >= (sizes - common) * F.lit(least)) & F.coalesce(near, F.lit(True))
 
 
 def _links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame | None:
@@ -173,15 +203,15 @@ def _links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame | Non
     left of every bucket is connected, so that no link between two components is
     missed.
 
-    Two bags have at most as much in common as either shares with any bag at all.
-    Where even that is too little for ``least``, the bags aren't compared; this
-    leaves out most pairs of copies that were each changed in places of their own.
+    Two bags have at most as much in common as either shares with any bag at all,
+    and differ in at least as many elements as their sketches differ in bits.
+    Where that rules out ``least``, the bags aren't compared; this leaves out most
+    pairs of copies that were each changed in places of their own.
     """
-    members = members.join(_shared_sizes(bags), "node").where(F.col("shared") >= F.col("size") * F.lit(least))
+    members = members.join(_profiles(bags), "node").where(F.col("shared") >= F.col("size") * F.lit(least))
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"))
     reach = members.join(buckets, "bucket").groupBy("node").agg(F.sum("members").alias("reach"))
     members = staged(members.join(reach, "node"), "comparable")
-    most = F.least("shared", "centre.shared")
     links, placed, centres = None, None, 1
     while True:
         if placed is None:
@@ -197,13 +227,13 @@ def _links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame | Non
         # bucket, so buckets with the same members have the same centres.
         chosen = (
             members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("slot"))
-            .agg(F.max(F.struct("reach", "node", "component", "size", "shared")).alias("centre"))
+            .agg(F.max(F.struct("reach", "node", "component", "size", "shared", "sketch")).alias("centre"))
             .select("bucket", "centre")
         )
         pairs = (
             members.join(chosen, "bucket")
             .where("component <> centre.component")
-            .where(most >= (F.col("size") + F.col("centre.size") - most) * F.lit(least))
+            .where(_may_be_similar(least))
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
             .distinct()
         )

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from leadscope.llm.bag_minhash import flat_bags, near_duplicates, shingle_bags, signatures
+from leadscope.llm.bag_minhash import flat_bags, near_duplicates, parity_sketch, shingle_bags, signatures
 from leadscope.llm.language_filters import identify_languages, learn_filter
 from leadscope.llm.line_rules import apply_line_rules, without_lines
 from leadscope.llm.page_text import Page, extract_main_text
@@ -56,6 +56,33 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_sketches_never_overstate_a_difference():
+    base = prose(5)
+    bags = flat_bags([base, changed(base, [3]), changed(base, [3, 60]), base + base, prose(6), "a b", None], 5)
+    for one in bags:
+        for two in bags:
+            bits = sum(int(x).bit_count() for x in (parity_sketch(one) ^ parity_sketch(two)).view(np.uint64))
+            assert bits <= len(set(one.tolist()) ^ set(two.tolist()))
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    """Copies changed in places of their own are around the threshold to each other."""
+    draw, base = random.Random(8), prose(7)
+    words = len(base.split())
+    texts = [changed(base, draw.sample(range(words), draw.randrange(1, 1 + words // 20))) for _ in range(60)]
+    bags = [set(bag.tolist()) for bag in flat_bags(texts, 5)]
+    expected = list(range(60))
+    for one in range(60):
+        for two in range(one):
+            if len(bags[one] & bags[two]) >= 0.8 * len(bags[one] | bags[two]):
+                low, high = sorted((expected[one], expected[two]))
+                expected = [low if x == high else x for x in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["class_id"] for row in near_duplicates(docs, bands=60, rows=3).collect()}
+    assert 1 < len(set(expected)) < 60
+    assert found == dict(enumerate(expected))
+
+
 def test_shared_lines_are_removed_and_copies_are_not(spark):
     notice = "All rights are reserved by the owner"
     rows = [(n, f"{notice}\n{prose(n)}", "h") for n in range(30)]
