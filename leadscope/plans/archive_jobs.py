@@ -51,7 +51,7 @@ def streaming_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive and keep every city's curve current; return the final curve."""
     root, archive = _prepared(spark, data_dir, "stream-curve")
     store = FactStore(spark, f"{root}/store").create_missing()
-    store.replace_dim(read_dim_cities(spark, data_dir), f"{root}/staging-dim")
+    store.replace_dim(read_dim_cities(spark, data_dir))
     return streams.streaming_error_curve(spark, archive, store, f"{root}/checkpoint", FILES_PER_BATCH)
 
 

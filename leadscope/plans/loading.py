@@ -136,7 +136,7 @@ def seed_dimension(store: FactStore, config_ordered: DataFrame, seed_dim: DataFr
         "latitude",
     )
     seeded = current.unionByName(new_rows)
-    store.replace_dim(seeded, f"{store.root}/_staging/{new_load_id('dim')}")
+    store.replace_dim(seeded)
     return store.dim_cities()
 
 

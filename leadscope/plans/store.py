@@ -8,8 +8,11 @@ Layout below one root folder (any path every executor can reach):
     and the fetch date for forecasts.  Either way the partition is a
     function of the row's key, so a key lives in exactly one partition, and
     a load appends both tables in a single write job.
-``dim_cities/``
-    The city dimension.
+``merges/`` and ``merges_log/``
+    The new content of partitions that a merge replaces, and which merges have
+    begun and ended.  One that was stopped half-way is finished from its copy.
+``dim_cities/<version>/`` and ``dim_cities_manifest/``
+    The city dimension, in complete versions like the curves.
 ``quarantine/``
     Responses that loaded nothing, with their reason.
 ``curves/<version>/`` and ``curves_manifest/``
@@ -86,6 +89,9 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+MERGE_LOG_SCHEMA = T.StructType([T.StructField("merge", T.StringType()), T.StructField("ended", T.BooleanType())])
+
+
 def part_date() -> F.Column:
     """Partition date of a fact row: target date for actuals, fetch date for forecasts."""
     return F.when(F.col(FACT_KIND) == "actual", F.to_date("time")).otherwise(F.to_date("fetch_time"))
@@ -112,6 +118,10 @@ class FactStore:
     def dim_path(self) -> str:
         return f"{self.root}/dim_cities"
 
+    @property
+    def merge_log_path(self) -> str:
+        return f"{self.root}/merges_log"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
@@ -140,16 +150,20 @@ class FactStore:
         writer.parquet(path)
 
     def create_missing(self) -> "FactStore":
-        """Create every table that does not exist yet (like CREATE TABLE IF NOT EXISTS)."""
+        """Create every table that does not exist yet, and finish merges that were interrupted.
+
+        Every job calls this before it reads or writes the store.
+        """
         tables = [
             (self.facts_path, STORED_FACT_SCHEMA, [FACT_KIND, PART_DATE]),
-            (self.dim_path, DIM_SCHEMA, None),
+            (self.merge_log_path, MERGE_LOG_SCHEMA, None),
             (self.quarantine_path, QUARANTINE_SCHEMA, None),
             (self.manifest_path, MANIFEST_SCHEMA, None),
         ]
         for path, schema, parts in tables:
             if not self._exists(path, schema):
                 self._create_empty(path, schema, parts)
+        self.finish_merges()
         return self
 
     # reads -----------------------------------------------------------------
@@ -167,11 +181,15 @@ class FactStore:
         return self.facts().select(FACT_KIND, *FACT_COLUMNS)
 
     def dim_cities(self) -> DataFrame:
-        return self.spark.read.schema(DIM_SCHEMA).parquet(self.dim_path).select(*DIM_COLUMNS)
+        return self.dim_table.read().select(*DIM_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
 
+    @property
+    def dim_table(self) -> "VersionedTable":
+        return VersionedTable(self.spark, self.dim_path, f"{self.root}/dim_cities_manifest", DIM_SCHEMA)
+
     @property
     def curve_table(self) -> "VersionedTable":
         return VersionedTable(self.spark, self.curves_path, self.manifest_path, CURVE_SCHEMA)
@@ -219,8 +237,8 @@ class FactStore:
         New keys are appended.  When some batch key is already stored, the
         partitions the batch touches are re-ranked together with the batch
         (stored and incoming versions of a key compete on arrival time, then
-        response id) and replaced with dynamic partition overwrite, staged
-        first because a partition cannot be read and overwritten by one job.
+        response id) and replaced.  Their new content is written to a
+        folder of its own first, from which an interrupted merge can be finished.
         Rows the batch supplies are tagged with ``load_id``.  Returns whether
         stored rows were replaced.
         """
@@ -236,23 +254,41 @@ class FactStore:
         both = stored.unionByName(batch.select(*stored.columns))
         ranked = rank_versions(both.drop(FACT_KIND), latest_wins=latest_wins)
         content = ranked.where(F.col("_winner")).select(*STORED_FACT_SCHEMA.fieldNames())
-        staging = f"{self.root}/_staging/{load_id}-{uuid.uuid4().hex[:8]}"
-        content.write.mode("errorifexists").partitionBy(FACT_KIND, PART_DATE).parquet(staging)
-        staged = self.spark.read.schema(STORED_FACT_SCHEMA).parquet(staging)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        staged.write.mode("overwrite").partitionBy(FACT_KIND, PART_DATE).parquet(self.facts_path)
+        merge = f"{load_id}-{uuid.uuid4().hex[:8]}"
+        content.write.mode("errorifexists").partitionBy(FACT_KIND, PART_DATE).parquet(f"{self.root}/merges/{merge}")
+        self._log_merge(merge, ended=False)
+        self._apply_merge(merge)
         return True
 
+    def _log_merge(self, merge: str, ended: bool) -> None:
+        entry = self.spark.createDataFrame([(merge, ended)], MERGE_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.merge_log_path)
+
+    def _replace_partitions(self, content: DataFrame) -> None:
+        """Replace the partitions that occur in ``content``.  A stop half-way can leave some of them without rows."""
+        writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(FACT_KIND, PART_DATE).parquet(self.facts_path)
+
+    def _apply_merge(self, merge: str) -> None:
+        self._replace_partitions(self.spark.read.schema(STORED_FACT_SCHEMA).parquet(f"{self.root}/merges/{merge}"))
+        self._log_merge(merge, ended=True)
+
+    def finish_merges(self) -> None:
+        """Replace the partitions of merges that began and didn't end; at most one, with one writer at a time."""
+        log = self.spark.read.schema(MERGE_LOG_SCHEMA).parquet(self.merge_log_path)
+        begun = log.groupBy("merge").agg(F.max("ended").alias("ended")).where(~F.col("ended"))
+        for row in begun.collect():
+            self._apply_merge(row["merge"])
+
     def append_quarantine(self, rows: DataFrame) -> None:
         """Append quarantined responses not listed yet."""
         known = self.quarantine().select("response_id")
         new = rows.select(*QUARANTINE_SCHEMA.fieldNames()).join(known, "response_id", "left_anti")
         new.write.mode("append").parquet(self.quarantine_path)
 
-    def replace_dim(self, dim: DataFrame, staging: str) -> None:
-        """Write a new dimension: staged first, since it is read from the same folder."""
-        dim.select(*DIM_COLUMNS).write.mode("overwrite").parquet(staging)
-        self.spark.read.schema(DIM_SCHEMA).parquet(staging).write.mode("overwrite").parquet(self.dim_path)
+    def replace_dim(self, dim: DataFrame) -> None:
+        """Publish a new version of the dimension; readers see the old one until it is complete."""
+        self.dim_table.publish(dim.select(*DIM_COLUMNS))
 
     def publish_curves(self, curves: DataFrame, version: str | None = None) -> str:
         """Write a complete new curves version, then list it in the manifest."""

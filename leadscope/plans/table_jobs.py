@@ -56,7 +56,7 @@ def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive, then publish every city's curve as a stored table."""
     store = _loaded_store(spark, data_dir, "curves")
-    store.replace_dim(read_dim_cities(spark, data_dir), f"{store.root}/_staging/dim")
+    store.replace_dim(read_dim_cities(spark, data_dir))
     return loading.refresh_curves(store)
 
 
@@ -105,7 +105,7 @@ def query_tables(spark: SparkSession, data_dir: str, statement: str | None = Non
     """Load the archive, then run ``statement`` (default: stored forecasts per country and fetch date)."""
     store = _loaded_store(spark, data_dir, "sql")
     dim = read_dim_cities(spark, data_dir)
-    store.replace_dim(dim, f"{store.root}/_staging/dim")
+    store.replace_dim(dim)
     if statement is None:
         statement, args = STORED_FORECASTS, {"least_lead": 1}
     return run_statement(store, statement, args)
