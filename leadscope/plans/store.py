@@ -301,6 +301,11 @@ def time_version() -> str:
     return f"v{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def version_of(load_id: str) -> str:
+    """A version name that sorts after every earlier one and ends with the load it holds."""
+    return f"{time_version()}-{load_id}"
+
+
 class VersionedTable:
     """A table replaced as a whole: complete versions plus a manifest naming them.
 
@@ -330,9 +335,9 @@ class VersionedTable:
         row = m.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
-    def has_version(self, version: str) -> bool:
+    def has_version_of(self, load_id: str) -> bool:
         m = self._manifest()
-        return m is not None and m.where(F.col("version") == version).limit(1).count() > 0
+        return m is not None and not m.where(F.col("version").endswith(f"-{load_id}")).isEmpty()
 
     def read(self) -> DataFrame:
         version = self.current_version()

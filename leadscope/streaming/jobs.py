@@ -8,8 +8,8 @@ job resumes where it left off, and each batch is made idempotent on its own:
 * facts are merged so that per key the earliest arrival is kept whatever
   the delivery order (new keys are appended, displaced versions replaced),
   tagged with the batch id, so a replayed batch changes nothing;
-* the streaming curve is published as a version named after the batch id,
-  and a batch whose version already exists is not applied again.
+* the streaming curve is published as a version that names its checkpoint and
+  batch, and a batch whose version already exists is not applied again.
 
 There is no watermark: responses that arrive days after their fetch hour
 are still loaded, exactly as a batch load would.  ``trigger(availableNow)``
@@ -19,6 +19,8 @@ new ends at once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ from leadscope.operators.accuracy import mae_by_city_lead
 from leadscope.operators.facts import FACT_KIND
 from leadscope.operators.pairs import forecast_pairs
 from leadscope.plans.loading import load_staged, stage_responses
-from leadscope.plans.store import CURVE_SCHEMA, LOAD_ID, FactStore, VersionedTable
+from leadscope.plans.store import CURVE_SCHEMA, LOAD_ID, FactStore, VersionedTable, version_of
 from leadscope.schemas import CURVE_COLUMNS, FACT_COLUMNS, RAW_SCHEMA
 from leadscope.sources.archive import ARCHIVE_SCHEMA
 from leadscope.sources.payloads import decode_responses
@@ -52,8 +54,9 @@ def archive_stream(spark: SparkSession, archive_path: str, files_per_batch: int
     return reader.parquet(archive_path).select(*RAW_SCHEMA.fieldNames())
 
 
-def batch_load_id(batch_id: int) -> str:
-    return f"stream-{batch_id:012d}"
+def batch_load_id(checkpoint: str, batch_id: int) -> str:
+    """Names a batch.  Another checkpoint counts its batches from 0 again, so its path is part of the name."""
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
 
 
 def _run(stream_writer) -> None:
@@ -75,7 +78,7 @@ def incremental_ingest(
     store.create_missing()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_staged(store, stage_responses(batch), batch_load_id(batch_id), merge=True)
+        load_staged(store, stage_responses(batch), batch_load_id(checkpoint, batch_id), merge=True)
 
     stream = archive_stream(spark, archive_path, files_per_batch)
     _run(stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint))
@@ -136,18 +139,18 @@ def streaming_error_curve(
     table = VersionedTable(spark, f"{store.root}/stream_curves", f"{store.root}/stream_curves_manifest", CURVE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        load_id = batch_load_id(batch_id)
+        load_id = batch_load_id(checkpoint, batch_id)
         replaced = load_staged(store, stage_responses(batch), load_id, merge=True)
-        if table.has_version(load_id):
+        if table.has_version_of(load_id):
             return
         if replaced:
             # An earlier-arriving version displaced a stored one, so pairs
             # counted before may have changed: recount from the stored facts.
             pairs = forecast_pairs(store.fact_actual(), store.fact_forecast(), store.dim_cities())
-            table.publish(mae_by_city_lead(pairs).select(*CURVE_COLUMNS), load_id)
+            table.publish(mae_by_city_lead(pairs).select(*CURVE_COLUMNS), version_of(load_id))
             return
         delta = mae_by_city_lead(_delta_pairs(store, load_id))
-        table.publish(_add_curves(table.read(), delta), load_id)
+        table.publish(_add_curves(table.read(), delta), version_of(load_id))
 
     stream = archive_stream(spark, archive_path, files_per_batch)
     _run(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
@@ -198,9 +201,9 @@ def streaming_fetch_monitor(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = batch_load_id(batch_id)
-        if not table.has_version(version):
-            table.publish(batch, version)
+        load_id = batch_load_id(checkpoint, batch_id)
+        if not table.has_version_of(load_id):
+            table.publish(batch, version_of(load_id))
 
     _run(
         counts.writeStream.outputMode("complete")

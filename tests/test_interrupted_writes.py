@@ -7,9 +7,13 @@ import datetime as dt
 import pytest
 from payloads import LONDON, golden_rows, hours, location, london_dim, raw_frame, response
 
+from leadscope.operators.accuracy import mae_by_city_lead
+from leadscope.operators.pairs import forecast_pairs
 from leadscope.plans.loading import load_responses, upsert_responses
 from leadscope.plans.store import FactStore
 from leadscope.session import new_run_folder
+from leadscope.sources.archive import append_to_archive
+from leadscope.streaming.jobs import streaming_error_curve
 
 
 def stored(store: FactStore) -> list[tuple]:
@@ -53,3 +57,29 @@ def test_readers_keep_the_old_dimension_until_the_new_one_is_listed(spark):
     assert store.dim_cities().count() == dim.count()
     store.replace_dim(store.dim_cities().where("city_name = 'London'"))
     assert [row["city_name"] for row in store.dim_cities().collect()] == ["London"]
+
+
+def test_a_new_checkpoint_on_an_old_store_still_updates_the_curve(spark):
+    root = new_run_folder(spark, "new-checkpoint")
+    store = FactStore(spark, f"{root}/store").create_missing()
+    store.replace_dim(london_dim(spark))
+    rows = golden_rows()
+    append_to_archive(spark, raw_frame(spark, rows[:1]), f"{root}/archive")
+    first = streaming_error_curve(spark, f"{root}/archive", store, f"{root}/checkpoint-1")
+    before = first.where("city_name = 'London'").count()
+    append_to_archive(spark, raw_frame(spark, rows), f"{root}/archive")
+    streaming_error_curve(spark, f"{root}/archive", store, f"{root}/checkpoint-2")
+    curve = store_curve(spark, store)
+    assert len(curve) > before
+    again = streaming_error_curve(spark, f"{root}/archive", store, f"{root}/checkpoint-2")
+    found = {(row["city_name"], row["how_many_hours_before"]): row["samples_count"] for row in again.collect()}
+    assert found == curve
+
+
+def store_curve(spark, store: FactStore) -> dict[tuple, int]:
+    """Pairs per city and lead, counted from all stored facts at once."""
+    pairs = forecast_pairs(store.fact_actual(), store.fact_forecast(), store.dim_cities())
+    return {
+        (row["city_name"], row["how_many_hours_before"]): row["samples_count"]
+        for row in mae_by_city_lead(pairs).collect()
+    }
