@@ -45,21 +45,28 @@ def seeds(hashes: np.ndarray, starts: np.ndarray, masks: tuple[str, ...]) -> tup
 
 
 def tolerant_overlap(document: np.ndarray, item: np.ndarray, shift: int, most_changed: float) -> tuple[int, int, int]:
-    """Longest stretch of equal places where item word n meets document word n + ``shift``.
+    """Longest passage where item word n meets document word n + ``shift``.
 
     Returns its first item word, its length and how many of its words agree; at
-    most ``most_changed`` of them differ.
+    most ``most_changed`` of them differ.  It is the whole item if that has no
+    more changed words, else a stretch that starts and ends on equal words.
     """
     first, last = max(0, -shift), min(len(item), len(document) - shift)
     if last <= first:
         return 0, 0, 0
     same = item[first:last] == document[first + shift : last + shift]
-    # The best-scoring stretch, where a changed word costs what it may take of the equal ones.
-    gain = np.where(same, most_changed, most_changed - 1.0)
-    sums = np.concatenate([[0.0], np.cumsum(gain)])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    start = int(np.argmin(sums[: end + 1]))
+    equal = np.flatnonzero(same)
+    if len(same) == len(item) and len(item) - len(equal) <= most_changed * len(item) + 1e-9:
+        return 0, len(item), len(equal)
+    if not len(equal):
+        return 0, 0, 0
+    # A stretch is allowed if the changed words it may have outweigh those it has.
+    sums = np.concatenate([[0.0], np.cumsum(np.where(same, most_changed, most_changed - 1.0))])
+    lowest = np.minimum.accumulate(sums[equal])
+    # For each end, the first start from which the sum didn't fall.
+    starts = equal[np.searchsorted(-lowest, -sums[equal + 1] - 1e-9)]
+    longest = int(np.argmax(equal + 1 - starts))
+    start, end = int(starts[longest]), int(equal[longest]) + 1
     return first + start, end - start, int(same[start:end].sum())
 
 
@@ -74,8 +81,7 @@ def find_leaks(
     """Pairs of ``doc_id, text`` and ``item_id, text`` rows that share a passage.
 
     A passage is a stretch of at least ``least_words`` words, or of the whole
-    item if that is shorter, with at most ``most_changed`` of its words
-    replaced.  Returns ``doc_id, item_id, doc_word, item_word, words, same``:
+    item, with at most ``most_changed`` of its words replaced.  Returns ``doc_id, item_id, doc_word, item_word, words, same``:
     the longest passage of each pair, where it starts in both texts, its length
     and its count of equal words.
 
@@ -143,7 +149,7 @@ def find_leaks(
             edges = np.flatnonzero(new)
             for start, end in zip(edges, [*edges[1:], len(places)]):
                 text = texts[start]
-                first = max(int(words.starts[text]), int(places[start]) - least_words)
+                first = max(int(words.starts[text]), int(places[start]) - 2 * least_words)
                 last = min(int(words.starts[text + 1]), int(places[end - 1]) + 2 * least_words)
                 rows.append({
                     "doc_id": ids[text], "region": first - int(words.starts[text]),
@@ -177,7 +183,7 @@ def find_leaks(
             for n, shift in enumerate(batch.column("shift").to_pylist()):
                 own = item[n].values.to_numpy()
                 at, length, same = tolerant_overlap(document[n].values.to_numpy(), own, shift, most_changed)
-                found.append((at, length, same, length >= min(least_words, len(own))))
+                found.append((at, length, same, 0 < min(least_words, len(own)) <= length))
             at, length, same, leak = (np.array(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
             doc_word = batch.column("region").to_numpy() + batch.column("shift").to_numpy() + at
             columns = [batch.column("doc_id"), batch.column("item_id"), *map(pa.array, (doc_word, at, length, same))]
@@ -185,7 +191,7 @@ def find_leaks(
                 columns, names=["doc_id", "item_id", "doc_word", "item_word", "words", "same"]
             ).filter(pa.array(leak.astype(bool)))
 
-    longest = F.max_by(F.struct("doc_word", "item_word", "words", "same"), F.struct("same", -F.col("doc_word")))
+    longest = F.max_by(F.struct("doc_word", "item_word", "words", "same"), F.struct("words", "same", -F.col("doc_word")))
     return (
         alignments.join(regions.drop("seeds"), "row")
         .join(tests.drop("seeds"), "item_id")

@@ -13,7 +13,7 @@ from leadscope.llm.language_filters import identify_languages, learn_filter
 from leadscope.llm.line_rules import apply_line_rules, without_lines
 from leadscope.llm.page_text import Page, extract_main_text
 from leadscope.llm.pairwise_quality import rank_quality
-from leadscope.llm.spaced_seeds import find_leaks
+from leadscope.llm.spaced_seeds import find_leaks, tolerant_overlap
 from leadscope.llm.warc_derivatives import build_derivatives, derive
 
 WORDS = [a + b for a in "ba co du fe gi ho ju ka".split() for b in "lan mer nis pot rus tev".split()]
@@ -126,6 +126,35 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert find_leaks(docs, items.limit(0)).isEmpty()
 
 
+def test_short_items_are_found_with_a_change_near_either_end(spark):
+    cases = [(size, place) for size in (8, 13, 15, 17, 20) for place in (0, 2, size - 3, size - 1)]
+    items = [(n, prose(300 + n, size)) for n, (size, _) in enumerate(cases)]
+    docs = [(n, f"{prose(500 + n)} {changed(items[n][1], [place])} {prose(700 + n)}") for n, (_, place) in enumerate(cases)]
+    found = find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(row["doc_id"], row["item_id"]): (row["words"], row["same"]) for row in found} == {
+        (n, n): (size, size - 1) for n, (size, _) in enumerate(cases)
+    }
+
+
+def test_passages_are_the_longest_allowed():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        item = np.arange(draw.integers(1, 30))
+        document = np.where(draw.random(len(item)) < 0.3, -1, item)
+        same = document == item
+        allowed = [
+            end - start
+            for start in range(len(item))
+            for end in range(start + 1, len(item) + 1)
+            if 5 * int((~same[start:end]).sum()) <= end - start
+            and (same[start] and same[end - 1] or end - start == len(item))
+        ]
+        at, length, equal = tolerant_overlap(document, item, 0, 0.2)
+        assert length == max(allowed, default=0) and equal == same[at : at + length].sum()
+
+
 PAGE = (
     "<html><head><title>T</title></head><body class='with-sidebar'><nav><a href='/x'>Menu</a></nav>"
     "<div id='content'><h1>Head &amp; line</h1><p>First  part\nof it.<script>var a='</p>'</script><p>Second <b>part</b>.</div>"
