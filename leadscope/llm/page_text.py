@@ -5,6 +5,9 @@ much of it is link text.  The subtree whose children have the largest sum of
 densities is the article.  Neighbours on its path up to the body are taken too
 if they are as dense as the least dense node on that path, since long articles
 may be split over several containers.
+
+Names are hints only.  A container named like side matter is left out of
+the search, but within the article it is dropped only if its text is thin as well.
 """
 
 from __future__ import annotations
@@ -39,6 +42,10 @@ ASIDE_NAMES = set(
     " recommended newsletter subscribe subscription signup login widget pagination pager toolbar complementary"
     " contentinfo search".split()
 )
+# Elements of running text, which their names say nothing about: ids of headings are often made from their words.
+TEXT = INLINE | set("h1 h2 h3 h4 h5 h6 p li dt dd pre blockquote figcaption".split())
+# Text is thin if its density is below this part of the article's.
+THIN = 0.1
 # Words beside one of these that only say what else a container has, as in "with-sidebar".
 ABOUT_OTHERS = {"has", "with", "no", "without"}
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -53,13 +60,15 @@ class Page(HTMLParser):
 
     ``parent``, ``last`` and ``tag`` describe node n, whose subtree is n to
     last[n].  ``pieces`` holds (node, block, text).  With ``whole`` only unseen
-    elements are left out, otherwise side matter too.
+    elements are left out, otherwise side matter too.  ``named`` marks containers
+    that only their names make side matter.
     """
 
     def __init__(self, html: str, whole: bool = False):
         super().__init__(convert_charrefs=True)
         self.whole = whole
         self.tag, self.parent, self.last, self.skipped = ["#page"], [-1], [0], [False]
+        self.named = [False]
         self.pieces: list[tuple[int, int, str]] = []
         self.links: list[str] = []
         self.title: list[str] = []
@@ -96,12 +105,20 @@ class Page(HTMLParser):
                 return True
             if name == "style" and re.search(r"display\s*:\s*none", value or ""):
                 return True
+        return False
+
+    def _named_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether a container's class, id or role has a word for side matter."""
+        if self.whole or tag in TEXT or tag in ("html", "body", "article", "main"):
+            return False
+        inside = any(self.tag[n] in ("article", "main") for n in self.open)
+        for name, value in attrs:
             if name in ("class", "id", "role"):
                 words = set()
                 for part in (value or "").split():
                     own = {word.lower() for word in NAME.findall(part)}
                     words |= own if not own & ABOUT_OTHERS else set()
-                if inside and tag not in INLINE:
+                if inside:
                     words -= {"header", "banner"}
                 if words & ASIDE_NAMES:
                     return True
@@ -126,6 +143,7 @@ class Page(HTMLParser):
         self.parent.append(parent)
         self.last.append(0)
         self.skipped.append(self.skipped[parent] or self._skips(tag, attrs))
+        self.named.append(self._named_aside(tag, attrs))
         self.open.append(len(self.tag) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -144,17 +162,20 @@ class Page(HTMLParser):
         if not self.skipped[node]:
             self.pieces.append((node, self.block, data))
 
-    def text(self, nodes: list[int] | None = None) -> str:
-        """The blocks below ``nodes`` (all by default), one a line, white space made single spaces."""
+    def text(self, nodes: list[int] | None = None, dropped: list[bool] | None = None) -> str:
+        """The blocks below ``nodes`` (all by default) but for ``dropped`` ones, one a line, white space made single spaces."""
         blocks: dict[int, list[str]] = {}
         for node, block, data in self.pieces:
-            if nodes is None or any(n <= node <= self.last[n] for n in nodes):
+            if (nodes is None or any(n <= node <= self.last[n] for n in nodes)) and not (dropped and dropped[node]):
                 blocks.setdefault(block, []).append(data)
         lines = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n".join(line for line in lines if line)
 
     def densities(self) -> tuple[list[float], list[float]]:
-        """Each node's composite density, and the sum of its children's."""
+        """Each node's composite density, and the sum of its children's.
+
+        Named containers have a density, but don't count for what is around them.
+        """
         size = len(self.tag)
         chars, tags, link_chars, link_tags = [0] * size, [1] * size, [0] * size, [0] * size
         in_link = [False] * size
@@ -168,8 +189,9 @@ class Page(HTMLParser):
             chars[node] += length
             link_chars[node] += length * in_link[node]
         for node in range(size - 1, 0, -1):
-            for counts in (chars, tags, link_chars, link_tags):
-                counts[self.parent[node]] += counts[node]
+            if not self.named[node]:
+                for counts in (chars, tags, link_chars, link_tags):
+                    counts[self.parent[node]] += counts[node]
         links_of_page = link_chars[0] / max(1, chars[0])
         density, sums = [0.0] * size, [0.0] * size
         for node in range(size - 1, -1, -1):
@@ -178,30 +200,47 @@ class Page(HTMLParser):
             if c and links_of_page:
                 base = math.log(c / max(1, c - lc) * lc + links_of_page * c + math.e)
                 density[node] *= max(0.0, math.log(c / max(1, lc) * t / max(1, lt))) / math.log(base)
-            if node:
+            if node and not self.named[node]:
                 sums[self.parent[node]] += density[node]
         return density, sums
 
     def main_text(self) -> str:
         """The text of the densest subtree and of the neighbours that pass its path's threshold."""
         density, sums = self.densities()
+        aside = self._below(self.named)
         # A node without dense children stands for itself.
-        best = max(range(len(sums)), key=lambda n: (max(sums[n], density[n]) if self.tag[n] not in INLINE else 0, -n))
+        best = max(
+            (n for n in range(len(sums)) if not aside[n]),
+            key=lambda n: (max(sums[n], density[n]) if self.tag[n] not in INLINE else 0, -n),
+        )
         path = [best]
         while self.parent[path[-1]] >= 0 and self.tag[path[-1]] != "body":
             path.append(self.parent[path[-1]])
-        for node in reversed(path):
-            if self.tag[node] in ("article", "main"):
-                return self.text([node])
-        least = min(density[node] for node in path)
-        along = set(path)
-        beside = [n for n in range(1, len(self.tag)) if self.parent[n] in along - {best} and n not in along]
-        return self.text([best, *(n for n in beside if density[n] >= least > 0)])
+        around = max((at for at, node in enumerate(path) if self.tag[node] in ("article", "main")), default=0)
+        path = path[around:]
+        main, least, along = path[0], min(density[node] for node in path), set(path)
+        if not density[main]:
+            return ""
+        chosen = [main]
+        if self.tag[main] not in ("article", "main"):
+            beside = [n for n in range(1, len(self.tag)) if self.parent[n] in along - {main} and n not in along]
+            chosen += [n for n in beside if density[n] >= least > 0 and not aside[n]]
+        thin = [named and density[node] < density[main] * THIN for node, named in enumerate(self.named)]
+        return self.text(chosen, self._below(thin))
+
+    def _below(self, marks: list[bool]) -> list[bool]:
+        """Whether each node or one that it lies in is marked."""
+        found = list(marks)
+        for node in range(1, len(found)):
+            found[node] = found[node] or found[self.parent[node]]
+        return found
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every ``page_id, url, html``, without menus, notices, adverts, forms and comments.
 
+    Comments that lie within the article and are about as dense as it stay.
+
     Returns ``page_id, url, text``.  Blocks are joined in page order by a
     newline.  Null and empty html, and pages without an article, give an empty
     text.  Broken markup is read as far as it goes; repeated rows are answered

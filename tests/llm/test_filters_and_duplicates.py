@@ -169,6 +169,17 @@ def test_main_text_leaves_side_matter_out(spark):
     assert texts[2] == "" and texts[3] == "broken"
 
 
+def test_names_alone_drop_no_article_text():
+    lines = [prose(n, 40) for n in range(5)]
+    start = f"<h1>Head</h1><p>{lines[0]}</p><p>{lines[1]}</p><h2 id='related-work'>Related work</h2><p>{lines[2]}</p>"
+    named = f"<section id='search-methods'><h2>Search methods</h2><p class='notice'>{lines[3]}</p></section>"
+    links = "<div class='share'><a href='/a'>Send</a> <a href='/b'>Print</a></div>"
+    expected = "\n".join(["Head", *lines[:2], "Related work", lines[2], "Search methods", lines[3], lines[4]])
+    for tag in ("article", "main", "div"):
+        page = f"<body><nav><a href='/'>Menu</a></nav><{tag}>{start}{named}{links}<p>{lines[4]}</p></{tag}></body>"
+        assert Page(page).main_text() == expected
+
+
 def test_derived_records_refer_to_their_response(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + PAGE.encode()
     record = (
