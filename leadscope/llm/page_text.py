@@ -6,8 +6,10 @@ densities is the article.  Neighbours on its path up to the body are taken too
 if they are as dense as the least dense node on that path, since long articles
 may be split over several containers.
 
-Names are hints only.  A container named like side matter is left out of
+Names and tags are hints only.  A container named like side matter is left out of
 the search, but within the article it is dropped only if its text is thin as well.
+An ``article`` element around the densest subtree is taken whole, with its
+headings, and one beside it needs no more than text that isn't thin.
 """
 
 from __future__ import annotations
@@ -216,15 +218,17 @@ class Page(HTMLParser):
         path = [best]
         while self.parent[path[-1]] >= 0 and self.tag[path[-1]] != "body":
             path.append(self.parent[path[-1]])
-        around = max((at for at, node in enumerate(path) if self.tag[node] in ("article", "main")), default=0)
+        around = max((at for at, node in enumerate(path) if self.tag[node] == "article"), default=0)
         path = path[around:]
         main, least, along = path[0], min(density[node] for node in path), set(path)
         if not density[main]:
             return ""
         chosen = [main]
-        if self.tag[main] not in ("article", "main"):
-            beside = [n for n in range(1, len(self.tag)) if self.parent[n] in along - {main} and n not in along]
-            chosen += [n for n in beside if density[n] >= least > 0 and not aside[n]]
+        for node in range(1, len(self.tag)):
+            if self.parent[node] in along - {main} and node not in along and not aside[node]:
+                enough = density[main] * THIN if self.tag[node] == "article" else least
+                if density[node] >= enough > 0:
+                    chosen.append(node)
         thin = [named and density[node] < density[main] * THIN for node, named in enumerate(self.named)]
         return self.text(chosen, self._below(thin))
 

@@ -180,6 +180,17 @@ def test_names_alone_drop_no_article_text():
         assert Page(page).main_text() == expected
 
 
+def test_articles_are_found_by_density_and_joined():
+    lines = [prose(n, 60) for n in range(6)]
+    first, second = ("".join(f"<p>{line}</p>" for line in part) for part in (lines[:4], lines[4:]))
+    teaser = "<div><a href='/x'>Another page</a> <a href='/y'>And one more</a></div>"
+    split = f"<main><article>{first}</article><article><h2>Part two</h2>{second}</article>{teaser}</main>"
+    assert Page(split).main_text() == "\n".join([*lines[:4], "Part two", *lines[4:]])
+    plain = f"<body>{teaser}<div><div>{first}</div></div>{teaser}</body>"
+    assert Page(plain).main_text() == "\n".join(lines[:4])
+    assert Page(f"<main>{teaser}<div>{first}</div></main>").main_text() == "\n".join(lines[:4])
+
+
 def test_derived_records_refer_to_their_response(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + PAGE.encode()
     record = (
