@@ -5,10 +5,11 @@ line is normalised and hashed, the distinct documents that hold it are counted
 per host, and lines above the limits are removed.  A document that loses most
 of its words that way is depleted and rejected.
 
-Copies must not make their own text look like boilerplate, so equal texts count
-as one document, and near copies are told from unrelated documents by a sketch
-of their word windows (the smallest window hash): a line is boilerplate only if
-the sketches of its documents differ as well.
+Copies must not make their own text look like boilerplate, so documents only
+count by what they add to it: lines that few documents hold and that aren't a
+changed copy of a frequent line.  A line is boilerplate if enough documents with
+different text of their own hold it, however many copies there are besides and
+however little of each document is its own.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from leadscope.llm.chunks import staged, text_chunks
 from leadscope.llm.words import (
-    mixed,
     repeated_window_words,
     split_words,
     window_hashes,
@@ -37,13 +37,12 @@ MEASURES = pa.schema(
         ("doc_id", pa.int64()),
         ("host", pa.string()),
         ("content", pa.int64()),
-        ("sketch", pa.int64()),
         ("n_words", pa.int64()),
         ("word_chars", pa.int64()),
         ("n_symbols", pa.int64()),
         ("n_dup_lines", pa.int64()),
         ("n_repeat_words", pa.int64()),
-        ("lines", pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))),
+        ("lines", pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32()), ("windows", pa.list_(pa.int64()))]))),
     ]
 )
 
@@ -54,59 +53,90 @@ def line_hash(line: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def line_windows(lines: list[str], span: int = 3) -> pa.Array:
+    """The ``span + 1`` smallest window hashes of each line.
+
+    A changed word is in ``span`` windows at most, so one of them stays.  Lines of
+    under ``2 * span`` words, which one change may replace wholly, have none.
+    """
+    words = split_words(lines)
+    first, owner = window_owners(words.starts, span)
+    hashes = window_hashes(words.hashes(), range(span))[first] if len(first) else np.zeros(0, np.uint64)
+    long = words.counts[owner] >= 2 * span
+    hashes, owner = hashes[long], owner[long]
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    low = np.arange(len(owner)) - np.searchsorted(owner, owner) <= span
+    ends = np.cumsum(np.bincount(owner[low], minlength=len(lines)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(hashes[low].view(np.int64)))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         texts = [text or "" for text in chunk.column("text").to_pylist()]
         words = split_words(texts)
         lengths = np.array([len(word) for word in words.distinct], np.int64)[words.codes]
         before = np.concatenate([[0], np.cumsum(lengths)])
-        first, owner = window_owners(words.starts, 3)
-        sketch = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(sketch, owner, mixed(window_hashes(words.hashes(), range(3))[first] if len(first) else np.zeros(0, np.uint64)))
-        duplicates, lines = [], []
+        duplicates, lines, sizes, ends = [], [], [], [0]
         for text in texts:
             full = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
             counts = {line: 0 for line in full}
             duplicates.append(len(full) - len(counts))
             for line in full:
                 counts[line] += 1
-            lines.append([{"line": line_hash(line), "words": n * len(line.split())} for line, n in counts.items()])
+            lines += counts
+            sizes += [n * len(line.split()) for line, n in counts.items()]
+            ends.append(len(lines))
+        held = pa.StructArray.from_arrays(
+            [pa.array(map(line_hash, lines), pa.int64()), pa.array(sizes, pa.int32()), line_windows(lines)],
+            fields=list(MEASURES.field("lines").type.value_type),
+        )
         yield pa.RecordBatch.from_arrays(
             [
                 chunk.column("doc_id"),
                 chunk.column("host"),
                 pa.array(np.array([xxhash.xxh64_intdigest(text) for text in texts], np.uint64).view(np.int64)),
-                pa.array(sketch.view(np.int64)),
                 pa.array(words.counts),
                 pa.array(before[words.starts[1:]] - before[words.starts[:-1]]),
                 pa.array([sum(map(text.count, SYMBOLS)) for text in texts], pa.int64()),
                 pa.array(duplicates, pa.int64()),
                 pa.array(repeated_window_words(words)),
-                pa.array(lines, MEASURES.field("lines").type),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), held, type=MEASURES.field("lines").type),
             ],
             schema=MEASURES,
         )
 
 
-def shared_lines(measured: DataFrame, most_docs: int, least_variety: float) -> DataFrame:
-    """``host, line`` of the lines above the limits.
+def shared_lines(measured: DataFrame, most_docs: int) -> DataFrame:
+    """``host, line`` of the lines that over ``most_docs`` documents with text of their own hold.
 
     First all lines are counted by distinct texts; only the few above
-    ``most_docs`` are looked at again for the variety of their documents.
+    ``most_docs`` are counted again by the own text of their documents.
     """
-    lines = measured.select("host", "content", "sketch", F.explode("lines.line").alias("line"))
-    frequent = (
-        lines.groupBy("host", "line")
-        .agg(F.countDistinct("content").alias("docs"))
-        .where(F.col("docs") > most_docs)
-        .select(F.col("host").alias("_host"), F.col("line").alias("_line"), "docs")
-    )
+    lines = measured.select("host", "content", F.explode("lines").alias("at")).select("host", "content", "at.line", "at.windows")
+    frequent = staged(
+        lines.groupBy("host", "line").agg(F.countDistinct("content").alias("docs")).where(F.col("docs") > most_docs),
+        "frequent-lines",
+    ).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
     same = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
+    held = lines.join(frequent, same)
+    known = held.select("_host", F.explode("windows").alias("_window")).distinct()
+    own = (
+        lines.join(frequent, same, "left_anti")
+        .select("host", "content", "line", F.explode("windows").alias("window"))
+        .join(known, F.col("host").eqNullSafe(F.col("_host")) & (F.col("window") == F.col("_window")), "left")
+        .groupBy("host", "content", "line")
+        .agg(F.min("window").alias("window"), F.count("_window").alias("copied"))
+        .where("copied = 0")
+        .groupBy(F.col("host").alias("_own_host"), F.col("content").alias("_own_content"))
+        .agg(F.min("window").alias("own"))
+    )
     return (
-        lines.join(frequent, same)
+        held.select("host", "line", "content")
+        .join(own, F.col("host").eqNullSafe(F.col("_own_host")) & (F.col("content") == F.col("_own_content")))
         .groupBy("host", "line")
-        .agg(F.countDistinct("sketch").alias("sketches"), F.first("docs").alias("docs"))
-        .where(F.col("sketches") >= F.col("docs") * least_variety)
+        .agg(F.countDistinct("own").alias("docs"))
+        .where(F.col("docs") > most_docs)
         .select("host", "line")
     )
 
@@ -114,7 +144,6 @@ def shared_lines(measured: DataFrame, most_docs: int, least_variety: float) -> D
 def apply_line_rules(
     docs: DataFrame,
     most_docs: int = 20,
-    least_variety: float = 0.5,
     least_left: float = 0.2,
 ) -> DataFrame:
     """Measure ``doc_id, host, text`` and judge each document by its words and shared lines.
@@ -122,7 +151,7 @@ def apply_line_rules(
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     ``base_failed`` (under 50 words, or over half of the words in repeated
     3-word windows), ``removed_words`` and ``removed_lines`` (hashes of the lines
-    that more than ``most_docs`` documents of the host share), and ``kept``:
+    that more than ``most_docs`` documents of the host share, each with text of its own), and ``kept``:
     false if base_failed, or if less than ``least_left`` of the words remain.
 
     Null and empty texts have no words and fail.  A null host is a host of its
@@ -132,12 +161,12 @@ def apply_line_rules(
     measured = staged(
         docs.select(F.col("doc_id").cast("long"), F.col("host").cast("string"), F.col("text").cast("string")).mapInArrow(
             _measure,
-            "doc_id long, host string, content long, sketch long, n_words long, word_chars long, n_symbols long,"
-            " n_dup_lines long, n_repeat_words long, lines array<struct<line: long, words: int>>",
+            "doc_id long, host string, content long, n_words long, word_chars long, n_symbols long,"
+            " n_dup_lines long, n_repeat_words long, lines array<struct<line: long, words: int, windows: array<long>>>",
         ),
         "line-rules",
     )
-    shared = staged(shared_lines(measured, most_docs, least_variety), "shared-lines").select(
+    shared = staged(shared_lines(measured, most_docs), "shared-lines").select(
         F.col("host").alias("_host"), F.col("line").alias("_line")
     )
     held = measured.select("doc_id", "host", "content", F.explode("lines").alias("at"))
@@ -156,7 +185,7 @@ def apply_line_rules(
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return (
-        measured.drop("lines", "sketch", "host")
+        measured.drop("lines", "host")
         .join(removed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("content") == F.col("_content")), "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= F.col("n_words") * least_left))

@@ -98,6 +98,23 @@ def test_shared_lines_are_removed_and_copies_are_not(spark):
     assert cleaned[3] == prose(3) and cleaned[100] == prose(999) and cleaned[201] is None
 
 
+def test_boilerplate_is_told_from_copies_whatever_their_shares(spark):
+    menu = "\n".join(prose(2000 + n, 20) for n in range(9))
+    page = [prose(3000 + n, 20) for n in range(6)]
+    notice = prose(4000, 10)
+    rows = [(n, f"{menu}\n{prose(n, 20)}", "mostly menu") for n in range(40)]
+    rows += [(100 + n, f"{notice}\n{prose(n, 80)}", "copies") for n in range(30)]
+    for n in range(120):
+        lines = list(page)
+        lines[n % 6] = changed(lines[n % 6], [n // 6])
+        rows.append((200 + n, "\n".join([notice, *lines]), "copies"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string")
+    found = {row["doc_id"]: (row["kept"], row["removed_words"]) for row in apply_line_rules(docs).collect()}
+    assert all(found[n] == (False, 180) for n in range(40))
+    assert all(found[n] == (True, 10) for n in range(100, 130))
+    assert all(found[n] == (True, 10) for n in range(200, 320))
+
+
 def test_ranking_learns_from_pairs(spark):
     rows = [(n, prose(n) if n % 2 else prose(n).upper() + "!!!" * 30) for n in range(200)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
