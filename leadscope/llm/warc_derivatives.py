@@ -1,8 +1,8 @@
 """Derive metadata and plain-text records from archived web responses.
 
 Each response record gives two records that refer to it: ``metadata`` with the
-page's title, links and HTTP headers as JSON, and ``conversion`` with its text.
-Both keep the response's URI, date and payload digest, so that a derivative can
+page's title, links and headers (name and value pairs) as JSON, and ``conversion``
+with its text.  Both keep the response's URI, date and payload digest, so that a derivative can
 be traced to its source without reading it.
 """
 
@@ -28,13 +28,16 @@ from leadscope.llm.page_text import Page
 RECORD_SCHEMA = "refers_to string, record_id string, warc_type string, target_uri string, headers map<string,string>, content string"
 
 
-def split_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """First line, headers (later ones win, folded lines joined) and the rest after the empty line."""
+Headers = list[tuple[str, str]]
+
+
+def split_headers(block: bytes) -> tuple[str, Headers, bytes]:
+    """First line, all headers in order (repeated ones too, folded lines joined) and the rest after the empty line."""
     found = re.search(rb"\r?\n\r?\n", block)
     head, rest = (block[: found.start()], block[found.end() :]) if found else (block, b"")
     first, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).splitlines() or [""]
     pairs = (line.partition(":") for line in lines if ":" in line)
-    return first, {name.strip(): value.strip() for name, _, value in pairs}, rest
+    return first, [(name.strip(), value.strip()) for name, _, value in pairs], rest
 
 
 def digest(data: bytes) -> str:
@@ -42,12 +45,27 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def body_text(headers: dict[str, str], body: bytes) -> str:
+def decompressed(body: bytes) -> bytes:
+    """All members of a gzip or deflate body; what follows the last one is left out."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        body = member.unused_data
+    return b"".join(parts)
+
+
+def body_text(headers: Headers, body: bytes) -> str:
     """Undo the content encoding and the charset; undecodable bytes are replaced."""
-    low = {name.lower(): value for name, value in headers.items()}
+    low = {name.lower(): value for name, value in headers}
     if low.get("content-encoding", "").lower() in ("gzip", "deflate"):
         try:
-            body = zlib.decompressobj(47).decompress(body)
+            body = decompressed(body)
         except zlib.error:
             pass
     charset = re.search(r"charset=[\"']?([\w-]+)", low.get("content-type", ""), re.I)
@@ -59,7 +77,8 @@ def body_text(headers: dict[str, str], body: bytes) -> str:
 
 def derive(record: bytes) -> list[dict]:
     """The two derived records of a response; none for records of another type."""
-    _, warc, block = split_headers(record)
+    _, source_headers, block = split_headers(record)
+    warc = dict(source_headers)
     if warc.get("WARC-Type") != "response":
         return []
     length = warc.get("Content-Length", "")
@@ -74,7 +93,7 @@ def derive(record: bytes) -> list[dict]:
         "links": page.links,
         "status": status,
         "http_headers": http,
-        "source_headers": warc,
+        "source_headers": source_headers,
         "payload_digest": payload_digest,
     }
     contents = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import random
 from collections import Counter
 
@@ -220,3 +222,15 @@ def test_derived_records_refer_to_their_response(spark):
     assert '"links": ["/x"]' in about["content"] and "Menu" in text["content"]
     responses = spark.createDataFrame([(bytearray(record),), (None,), (bytearray(b"junk"),)], "record binary")
     assert build_derivatives(responses).count() == 2
+
+
+def test_repeated_headers_and_all_gzip_members_are_kept():
+    """The cookies are made up for the test."""
+    body = gzip.compress(b"<p>First part</p>") + gzip.compress(b"<p>Second part</p>")
+    http = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\n" + body
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Concurrent-To: <urn:x:1>\r\nWARC-Concurrent-To: <urn:x:2>\r\n"
+    about, text = derive(f"{head}Content-Length: {len(http)}\r\n\r\n".encode() + http + b"\r\n\r\n")
+    found = json.loads(about["content"])
+    assert [value for name, value in found["http_headers"] if name == "Set-Cookie"] == ["a=1", "b=2"]
+    assert [value for name, value in found["source_headers"] if name == "WARC-Concurrent-To"] == ["<urn:x:1>", "<urn:x:2>"]
+    assert text["content"] == "First part\nSecond part"
