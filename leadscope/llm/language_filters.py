@@ -104,14 +104,15 @@ def learn_filter(
 ) -> LanguageFilter:
     """Fill the filter from ``doc_id, text, lang``.
 
-    At most about ``most_learned`` documents, chosen by a hash of their ids, are
-    learned from.  A language has an n-gram if it occurs ``least_count`` times
+    At most about ``most_learned`` documents of each language, chosen by a hash of
+    their ids, are learned from, so a rare language is learned from all it has.  A language has an n-gram if it occurs ``least_count`` times
     there and at least ``least_share`` times as often, per n-gram of text, as in
     the language where it is most common.
     """
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    share = most_learned / max(most_learned, known.count())
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = known.groupBy("lang").agg((most_learned / F.count(F.lit(1))).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    chosen = known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

@@ -134,6 +134,13 @@ def test_languages_and_undetermined_texts(spark):
     assert found == {1: "aa", 2: "bb", 3: "und", 4: "und"}
 
 
+def test_rare_languages_are_learned_from_all_their_documents(spark):
+    rows = [(n, prose(n), "aa") for n in range(600)] + [(1000 + n, prose(n)[::-1], "bb") for n in range(10)]
+    learned = learn_filter(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_learned=20)
+    asked = spark.createDataFrame([(1, prose(77)), (2, prose(77)[::-1])], "doc_id long, text string")
+    assert {row["doc_id"]: row["lang_pred"] for row in identify_languages(asked, learned).collect()} == {1: "aa", 2: "bb"}
+
+
 def test_leaks_are_found_despite_changed_words(spark):
     item = prose(5, 30)
     rows = [(1, f"{prose(1)} {item} {prose(2)}"), (2, f"{prose(3)} {changed(item, [4, 13, 22])}"), (3, prose(4)), (4, None)]
