@@ -54,10 +54,10 @@ def spanning_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     at = 0
     for step in range(count):
         order[step], place[at], distances[step] = at, step, np.sqrt(nearest[at]) if step else 0
+        nearest[at] = -1  # in the tree
         away = np.maximum(squares + squares[at] - 2 * (vectors @ vectors[at]), 0)
         closer = away < nearest
         nearest[closer], parent[closer] = away[closer], at
-        nearest[order[: step + 1]] = -1
         at = int(np.argmin(np.where(nearest < 0, np.inf, nearest)))
     return order, place[parent[order]], distances
 
