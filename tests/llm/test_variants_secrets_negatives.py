@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import math
 import random
@@ -97,7 +98,7 @@ def test_tokens_need_a_header_with_an_algorithm():
     assert secret_scan.find_spans(f"{good} {other}") == [("signed_token", 0, len(good))]
 
 
-def test_secrets_by_their_look(spark):
+def test_secrets_by_their_look(spark, tmp_path):
     texts = {
         1: 'Password = "abc123" toKen:short secret=token:abcdefgh',
         2: "AKIA" + "A1" * 8 + " AKIA" + "B" * 15 + " " + "0a" * 12 + " " + "0a" * 11,
@@ -107,6 +108,11 @@ def test_secrets_by_their_look(spark):
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {row["doc_id"]: [tuple(s) for s in row["secrets"]] for row in secret_scan.scan_secrets(docs).collect()}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    digest = {row["doc_id"]: row for row in secret_scan.document_secrets(spark, str(tmp_path)).collect()}
+    assert digest[2]["spans"] == "access:0:20,hex:41:65" and digest[2]["n_access"] == digest[2]["n_hex"] == 1
+    assert digest[2]["base_sha256"] == hashlib.sha256(b"access:0:20,hex:41:65").hexdigest()
+    assert digest[3]["base_sha256"] == digest[4]["base_sha256"] == hashlib.sha256(b"").hexdigest()
     assert found == {
         1: [("assign", 0, 18)],
         2: [("access", 0, 20), ("hex", 41, 65)],
