@@ -2,14 +2,13 @@
 
 Boilerplate (menus, notices, licence lines) repeats from page to page.  Each
 line is normalised and hashed, the distinct documents that hold it are counted
-per host, and lines above the limits are removed.  A document that loses most
+per host, and lines above the limit are removed.  A document that loses most
 of its words that way is depleted and rejected.
 
-Copies must not make their own text look like boilerplate, so documents only
-count by what they add to it: lines that few documents hold and that aren't a
-changed copy of a frequent line.  A line is boilerplate if enough documents with
-different text of their own hold it, however many copies there are besides and
-however little of each document is its own.
+Equal texts are one document.  Changed copies are documents of their own, so many of
+them make their own text look like boilerplate.  Take them out first, or let
+them count once: then documents only count by what they add, which is lines
+that few documents hold and that aren't a changed copy of a frequent line.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from leadscope.llm.words import (
     window_hashes,
     window_owners,
 )
+from leadscope.operators.joins import broadcast_if_small
 
 SYMBOLS = "#*$%&|<>"
 
@@ -107,33 +107,55 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def shared_lines(measured: DataFrame, most_docs: int) -> DataFrame:
-    """``host, line`` of the lines that over ``most_docs`` documents with text of their own hold.
+def _at(column: str) -> F.Column:
+    """Joins a host's ``column`` with rows that :func:`_keyed` made."""
+    return F.col("host").eqNullSafe(F.col("_host")) & (F.col(column) == F.col("_key"))
 
-    First all lines are counted by distinct texts; only the few above
-    ``most_docs`` are counted again by the own text of their documents.
+
+def _keyed(rows: DataFrame, column: str) -> DataFrame:
+    """``host`` and ``column`` under names of their own, broadcast if they are few."""
+    return broadcast_if_small(rows.select(F.col("host").alias("_host"), F.col(column).alias("_key")).distinct())
+
+
+def shared_lines(measured: DataFrame, most_docs: int, copies_once: bool = False) -> DataFrame:
+    """``host, line`` of the lines that over ``most_docs`` distinct texts hold.
+
+    A line on few rows is on few texts, so rows are counted first, by one hash,
+    and texts only for the lines that are left.
+    """
+    lines = measured.select("host", "content", F.explode("lines.line").alias("line"))
+    key = F.xxhash64("host", "line").alias("key")
+    often = lines.groupBy(key).count().where(F.col("count") > most_docs).select("key")
+    held = lines.withColumn("key", key).join(broadcast_if_small(staged(often, "frequent-lines")), "key", "left_semi")
+    frequent = held.groupBy("host", "line").agg(F.countDistinct("content").alias("docs")).where(F.col("docs") > most_docs)
+    frequent = staged(frequent.select("host", "line"), "frequent-lines")
+    return _with_own_text(measured, frequent, most_docs) if copies_once else frequent
+
+
+def _with_own_text(measured: DataFrame, frequent: DataFrame, most_docs: int) -> DataFrame:
+    """The frequent lines that over ``most_docs`` documents with different text of their own hold.
+
+    Only documents with a frequent line are looked at.  A line without windows is
+    compared as a whole.
     """
-    lines = measured.select("host", "content", F.explode("lines").alias("at")).select("host", "content", "at.line", "at.windows")
-    frequent = staged(
-        lines.groupBy("host", "line").agg(F.countDistinct("content").alias("docs")).where(F.col("docs") > most_docs),
-        "frequent-lines",
-    ).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
-    same = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
-    held = lines.join(frequent, same)
-    known = held.select("_host", F.explode("windows").alias("_window")).distinct()
+    parts = F.when(F.size("at.windows") > 0, F.col("at.windows")).otherwise(F.array("at.line"))
+    lines = measured.select("host", "content", F.explode("lines").alias("at")).select("host", "content", "at.line", parts.alias("windows"))
+    held = staged(lines.join(_keyed(frequent, "line"), _at("line"), "left_semi"), "held-lines")
+    known = _keyed(held.select("host", F.explode("windows").alias("window")), "window")
     own = (
-        lines.join(frequent, same, "left_anti")
+        lines.join(_keyed(held, "content"), _at("content"), "left_semi")
+        .join(_keyed(frequent, "line"), _at("line"), "left_anti")
         .select("host", "content", "line", F.explode("windows").alias("window"))
-        .join(known, F.col("host").eqNullSafe(F.col("_host")) & (F.col("window") == F.col("_window")), "left")
+        .join(known, _at("window"), "left")
         .groupBy("host", "content", "line")
-        .agg(F.min("window").alias("window"), F.count("_window").alias("copied"))
+        .agg(F.min("window").alias("window"), F.count("_key").alias("copied"))
         .where("copied = 0")
-        .groupBy(F.col("host").alias("_own_host"), F.col("content").alias("_own_content"))
+        .groupBy(F.col("host").alias("_host"), F.col("content").alias("_key"))
         .agg(F.min("window").alias("own"))
     )
     return (
         held.select("host", "line", "content")
-        .join(own, F.col("host").eqNullSafe(F.col("_own_host")) & (F.col("content") == F.col("_own_content")))
+        .join(own, _at("content"))
         .groupBy("host", "line")
         .agg(F.countDistinct("own").alias("docs"))
         .where(F.col("docs") > most_docs)
@@ -145,14 +167,16 @@ def apply_line_rules(
     docs: DataFrame,
     most_docs: int = 20,
     least_left: float = 0.2,
+    copies_once: bool = False,
 ) -> DataFrame:
     """Measure ``doc_id, host, text`` and judge each document by its words and shared lines.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     ``base_failed`` (under 50 words, or over half of the words in repeated
     3-word windows), ``removed_words`` and ``removed_lines`` (hashes of the lines
-    that more than ``most_docs`` documents of the host share, each with text of its own), and ``kept``:
+    that more than ``most_docs`` distinct documents of the host share), and ``kept``:
     false if base_failed, or if less than ``least_left`` of the words remain.
+    With ``copies_once`` changed copies of a document count as one.
 
     Null and empty texts have no words and fail.  A null host is a host of its
     own.  Rows that repeat a doc_id are judged once each; lines are looked up
@@ -166,12 +190,10 @@ def apply_line_rules(
         ),
         "line-rules",
     )
-    shared = staged(shared_lines(measured, most_docs), "shared-lines").select(
-        F.col("host").alias("_host"), F.col("line").alias("_line")
-    )
+    shared = _keyed(staged(shared_lines(measured, most_docs, copies_once), "shared-lines"), "line")
     held = measured.select("doc_id", "host", "content", F.explode("lines").alias("at"))
     removed = (
-        held.join(shared, F.col("host").eqNullSafe(F.col("_host")) & (F.col("at.line") == F.col("_line")))
+        held.join(shared, _at("at.line"))
         .groupBy(F.col("doc_id").alias("_doc"), F.col("content").alias("_content"))
         .agg(
             F.sum("at.words").alias("_words"),
@@ -197,7 +219,10 @@ def apply_line_rules(
 
 
 def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """Take the ``removed_lines`` of each doc_id out of ``docs.text``; everything else stays as it is."""
+    """Take the ``removed_lines`` of each doc_id out of ``docs.text``; everything else stays as it is.
+
+    Null texts stay null, and rows that repeat a doc_id lose the lines of all of them.
+    """
     schema = docs.schema
     at = [field.name for field in schema].index("text")
 
@@ -214,9 +239,10 @@ def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, chunk.column("text").type)
             yield pa.RecordBatch.from_arrays(columns, names=chunk.schema.names[:-1])
 
-    gone = removed.where(F.size("removed_lines") > 0).select(
-        F.col("doc_id").alias("_doc"), F.col("removed_lines").alias("_removed")
-    ).dropDuplicates(["_doc"])
+    gone = removed.where(F.size("removed_lines") > 0).groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.array_distinct(F.flatten(F.collect_list("removed_lines"))).alias("_removed")
+    )
+    gone = broadcast_if_small(staged(gone, "removed-lines"))
     return docs.join(gone, docs["doc_id"] == gone["_doc"], "left").drop("_doc").mapInArrow(cut, schema)
 
 

@@ -111,12 +111,42 @@ def test_boilerplate_is_told_from_copies_whatever_their_shares(spark):
         lines[n % 6] = changed(lines[n % 6], [n // 6])
         rows.append((200 + n, "\n".join([notice, *lines]), "copies"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, host string")
-    found = {row["doc_id"]: (row["kept"], row["removed_words"]) for row in apply_line_rules(docs).collect()}
+    found = {row["doc_id"]: (row["kept"], row["removed_words"]) for row in apply_line_rules(docs, copies_once=True).collect()}
     assert all(found[n] == (False, 180) for n in range(40))
     assert all(found[n] == (True, 10) for n in range(100, 130))
     assert all(found[n] == (True, 10) for n in range(200, 320))
 
 
+def test_line_rules_equal_plain_counts(spark):
+    draw = random.Random(4)
+    menu = ["Home News About us", "Contact", "a  B c", "<b>|$"]
+    texts = []
+    for n in range(160):
+        lines = [prose(draw.randrange(10**6), draw.choice([3, 5, 30])) for _ in range(draw.randrange(1, 5))]
+        lines += draw.choices(menu, k=draw.randrange(6)) + lines[: draw.randrange(2)]
+        draw.shuffle(lines)
+        texts.append("\n".join(lines))
+    rows = [(n, text, draw.choice(["h", "h", "g", None])) for n, text in enumerate([*texts, *texts[:40], "", None])]
+    holders = {}
+    for _, text, host in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault((host, " ".join(line.lower().split())), set()).add(text)
+    want = {}
+    for doc_id, text, host in rows:
+        words = (text or "").split()
+        lines = [line for line in (text or "").split("\n") if line.strip()]
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+        removed = sum(len(line.split()) for line in lines if len(holders[host, " ".join(line.lower().split())]) > 20)
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        measures = len(words), sum(map(len, words)), sum((text or "").count(x) for x in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated)
+        want[doc_id] = (*measures, failed, not failed and len(words) - removed >= 0.2 * len(words), removed)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string")
+    found = {row["doc_id"]: tuple(row)[1:9] for row in apply_line_rules(docs).collect()}
+    assert found == want
+    assert any(removed for *_, removed in want.values()) and apply_line_rules(docs.limit(0)).count() == 0
+
+
 def test_ranking_learns_from_pairs(spark):
     rows = [(n, prose(n) if n % 2 else prose(n).upper() + "!!!" * 30) for n in range(200)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
