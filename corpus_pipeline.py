@@ -19,11 +19,17 @@ from leadscope.llm.line_rules import apply_line_rules, without_lines
 from leadscope.llm.packing import pack_documents
 from leadscope.llm.pairwise_quality import rank_quality
 from leadscope.llm.spaced_seeds import find_leaks
+from leadscope.operators.joins import broadcast_if_small
+
+
+def _ids(rows: DataFrame) -> DataFrame:
+    """Distinct ids, written down and broadcast if they are few, so that texts aren't shuffled for them."""
+    return broadcast_if_small(staged(rows.select("doc_id").where("doc_id is not null").distinct(), "ids"))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose doc_id isn't among the rejected."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(_ids(rejected), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +40,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def apply_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the rules, and take boilerplate lines out of the others."""
-    verdicts = staged(apply_line_rules(docs.withColumn("host", F.col("source"))), "verdicts")
+    hosted = docs.select("doc_id", "text", F.col("source").alias("host"))
+    # Near copies are still there at this stage.
+    verdicts = staged(apply_line_rules(hosted, copies_once=True), "verdicts")
     kept = without(docs, verdicts.where(~F.col("kept")))
     cleaned = without_lines(kept, verdicts.where("kept"))
     length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
@@ -45,9 +53,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep one document of each class of near copies, the one with the smallest id."""
     classes = staged(near_duplicates(docs), "classes")
     kept = without(docs, classes.where("doc_id <> class_id"))
-    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = _ids(classes.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return without(kept, repeated).unionByName(once)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
