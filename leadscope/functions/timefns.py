@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 # Fetch stamp written into archived file names: YYYY-MM-DD_HH-MM.
 STAMP_PATTERN = r"(\d{4})-(\d{2})-(\d{2})_(\d{2})-(\d{2})"
-STAMP_FORMAT = "yyyy-MM-dd_HH-mm"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +37,7 @@ def floor_hour(ts: Column | str) -> Column:
 
 def format_fetch_stamp(ts: Column | str) -> Column:
     """Render a fetch hour as the YYYY-MM-DD_HH-MM stamp used in file names."""
-    return F.date_format(_col(ts), STAMP_FORMAT)
+    return F.translate(F.substring(_col(ts).cast("string"), 1, 16), " :", "_-")
 
 
 def parse_target_time(text: Column | str) -> Column:

@@ -64,18 +64,34 @@ def _hour_count(located: Column) -> Column:
     return F.aggregate(located, F.lit(0), lambda acc, o: acc + F.size(o["hourly"]["time"]))
 
 
+def _is_object() -> Column:
+    return F.col("body").rlike(r"^\s*\{")
+
+
 def _whole_body() -> Column:
     """The body as a field of an object, always as a list, with a field after it.
 
     A parser stops after the first value of a text.  Here it must reach ``end``,
-    so a body with anything after its value is invalid.
+    so a body that is cut off or has other text after its value is invalid.
     """
-    single = F.col("body").rlike(r"^\s*\{")
-    return F.when(single, F.concat(F.lit('{"all":['), "body", F.lit('],"end":0}'))).otherwise(
+    return F.when(_is_object(), F.concat(F.lit('{"all":['), "body", F.lit('],"end":0}'))).otherwise(
         F.concat(F.lit('{"all":'), "body", F.lit(',"end":0}'))
     )
 
 
+def _is_one_value(parsed: Column) -> Column:
+    """Whether a body that is valid inside :func:`_whole_body` is a single value by itself.
+
+    Several values after each other can close the list or add fields to the
+    object around them.  Only bodies that end or go on after a list like that are
+    parsed again, as the first of two values in a list.
+    """
+    end = F.when(_is_object(), F.lit("}")).otherwise(F.lit("]"))
+    doubtful = ~F.rtrim("body").endswith(end) | F.col("body").rlike(r"[}\[\]]\s*\]\s*,")
+    alone = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit(",0]")), "array<variant>")) == 2
+    return (~_is_object() | (F.size(parsed) == 1)) & F.when(doubtful, F.coalesce(alone, F.lit(False))).otherwise(True)
+
+
 def decode_responses(raw: DataFrame) -> DataFrame:
     """Parse each response and decide whether it loads.
 
@@ -101,6 +117,7 @@ def decode_responses(raw: DataFrame) -> DataFrame:
         *RAW_COLUMNS,
         "fetch_time",
         parsed.isNotNull().alias("_is_parsed"),
+        F.when(parsed.isNotNull(), ~_is_one_value(parsed)).alias("_is_more"),
         _located(parsed).alias("locations"),
     )
     loc = F.col("locations")
@@ -108,6 +125,7 @@ def decode_responses(raw: DataFrame) -> DataFrame:
     other_json = F.try_variant_get(F.try_parse_json(_whole_body()), "$.end", "int")
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("request_failed"))
+        .when(F.col("_is_more"), F.lit("unparseable"))
         .when(~F.col("_is_parsed") & other_json.isNotNull(), F.lit("no_locations"))
         .when(~F.col("_is_parsed"), F.lit("unparseable"))
         .when(F.size(loc) == 0, F.lit("no_locations"))
@@ -127,7 +145,8 @@ def read_payloads(raw: DataFrame) -> DataFrame:
     ``n_hours`` counts the entries of ``hourly.time`` and
     ``measures_present`` the measure fields present and not null.
     """
-    decoded = decode_responses(raw).where(F.col("http_status") == 200)
+    reason = F.coalesce("reason", F.lit(""))
+    decoded = decode_responses(raw).where((F.col("http_status") == 200) & (reason != "unparseable"))
     objs = decoded.select("response_id", "fetch_time", F.inline("locations"))
     present = reduce(
         lambda a, b: a + b,

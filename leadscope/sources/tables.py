@@ -88,3 +88,17 @@ def read_dim_cities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("longitude").cast("double"),
         F.col("latitude").cast("double"),
     ).select(*DIM_COLUMNS)
+
+
+def read_provider_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded answers of the provider, one per requested point and fetch hour."""
+    df = spark.read.parquet(table_path(data_dir, "provider_replies"))
+    return df.select(
+        F.col("reply_id").cast("bigint"),
+        F.col("fetch_time").cast("timestamp_ntz"),
+        F.col("req_latitude").cast("double"),
+        F.col("req_longitude").cast("double"),
+        F.col("http_status").cast("int"),
+        F.col("error").cast("string"),
+        F.col("body").cast("string"),
+    )

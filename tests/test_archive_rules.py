@@ -53,6 +53,12 @@ def test_a_body_must_be_json_as_a_whole(spark):
         f"{good}<html>cut": "unparseable",
         good + "}": "unparseable",
         good[:50]: "unparseable",
+        f"{good[1:-1]},{good[1:-1]}": "unparseable",
+        f'{good},"x":1': "unparseable",
+        f'{good},"x":[1]': "unparseable",
+        f'{good[1:-1]}],"x":[1': "unparseable",
+        f'{good[1:-1]}],"x":[{{}}': "unparseable",
+        good.replace("1.0]", "NaN]"): None,
         "[1,2]": "no_locations",
         "[]": "no_locations",
     }
