@@ -123,6 +123,7 @@ def pack_documents(
     end_id: int = 0,
     block_pieces: int = 512,
     longest_piece: int = 256,
+    remembered_words: int = 2_000_000,
 ) -> DataFrame:
     """Tokenise ``doc_id, text`` and pack everything into sequences of at most ``length`` ids.
 
@@ -131,6 +132,7 @@ def pack_documents(
     with the closing ``end_id``, and the piece's place (``sequence_id``,
     ``offset``).  Each task packs its own documents in blocks of
     ``block_pieces`` remainders, so nothing is shuffled and memory is bounded.
+    Python workers keep the ids of up to ``remembered_words`` words, about 200 MB a million.
 
     A null text counts as empty: its document is its ``end_id`` alone.  A null
     doc_id is kept as null.  Repeated rows are packed once each.  An empty
@@ -140,7 +142,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer = load_tokenizer(tokenizer_path)
+        tokenizer = load_tokenizer(tokenizer_path, remembered_words)
         end = end_id.to_bytes(4, "little")
         schema = pa.schema(
             [(name, pa.binary() if name == "ids" else pa.int64()) for name in

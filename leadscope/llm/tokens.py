@@ -25,8 +25,8 @@ class WordMemoTokenizer(dict):
     space that a word follows, and between letters and marks, and merge only
     within such a part.  So the ids of a text are the ids of its parts, one
     after another, and this dictionary remembers each part's.  It is emptied
-    when it holds ``most_words``.  Special tokens written out in a text count as
-    ordinary text.
+    when it holds ``most_words``.  A text in which a special token is written out is
+    left to the tokenizer as a whole, which gives that token's own id.
     """
 
     def __init__(self, path: str, most_words: int = 2_000_000):
@@ -35,22 +35,27 @@ class WordMemoTokenizer(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found = self._ids(word)
         return found
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; null and empty texts have none."""
         if len(self) > self.most_words:
             self.clear()
-        return b"".join(map(self.__getitem__, WORD.findall(text or "")))
+        text = text or ""
+        if any(token in text for token in self.added):
+            return self._ids(text)
+        return b"".join(map(self.__getitem__, WORD.findall(text)))
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> WordMemoTokenizer:
+def load_tokenizer(path: str, most_words: int = 2_000_000) -> WordMemoTokenizer:
     """One tokenizer per Python worker and file."""
-    return WordMemoTokenizer(path)
+    return WordMemoTokenizer(path, most_words)

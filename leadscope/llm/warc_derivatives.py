@@ -60,9 +60,27 @@ def decompressed(body: bytes) -> bytes:
     return b"".join(parts)
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """Put a chunked body together; one that holds no chunk sizes, as some archives store it, stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r?\n").match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length
+        if not length:
+            break
+        at += 2 if body[at : at + 2] == b"\r\n" else 1
+    return b"".join(parts) if parts else body
+
+
+def lower_names(headers: Headers) -> dict[str, str]:
+    """Headers by name in lower case, since case means nothing there; of repeated ones the last."""
+    return {name.lower(): value for name, value in headers}
+
+
 def body_text(headers: Headers, body: bytes) -> str:
     """Undo the content encoding and the charset; undecodable bytes are replaced."""
-    low = {name.lower(): value for name, value in headers}
+    low = lower_names(headers)
     if low.get("content-encoding", "").lower() in ("gzip", "deflate"):
         try:
             body = decompressed(body)
@@ -78,16 +96,18 @@ def body_text(headers: Headers, body: bytes) -> str:
 def derive(record: bytes) -> list[dict]:
     """The two derived records of a response; none for records of another type."""
     _, source_headers, block = split_headers(record)
-    warc = dict(source_headers)
-    if warc.get("WARC-Type") != "response":
+    warc = lower_names(source_headers)
+    if warc.get("warc-type") != "response":
         return []
-    length = warc.get("Content-Length", "")
+    length = warc.get("content-length", "")
     block = block[: int(length)] if length.isdigit() else block
     status, http, body = split_headers(block)
-    source = warc.get("WARC-Record-ID", "")
+    source = warc.get("warc-record-id", "")
+    if "chunked" in lower_names(http).get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
     html = body_text(http, body)
     page = Page(html, whole=True)
-    payload_digest = warc.get("WARC-Payload-Digest") or digest(body)
+    payload_digest = warc.get("warc-payload-digest") or digest(body)
     about = {
         "title": " ".join("".join(page.title).split()),
         "links": page.links,
@@ -107,8 +127,8 @@ def derive(record: bytes) -> list[dict]:
             "WARC-Type": kind,
             "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source}#{kind}').urn}>",
             "WARC-Refers-To": source,
-            "WARC-Target-URI": warc.get("WARC-Target-URI", ""),
-            "WARC-Date": warc.get("WARC-Date", ""),
+            "WARC-Target-URI": warc.get("warc-target-uri", ""),
+            "WARC-Date": warc.get("warc-date", ""),
             "WARC-Payload-Digest": payload_digest,
             "WARC-Block-Digest": digest(data),
             "Content-Type": content_type,
