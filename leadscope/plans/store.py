@@ -102,6 +102,14 @@ def key_fetch() -> F.Column:
     return F.when(F.col(FACT_KIND) == "forecast", F.col("fetch_time"))
 
 
+def _by_partition(facts: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, so that a load writes about one file per partition.
+
+    Adaptive execution still splits partitions that are too large for a task.
+    """
+    return facts.hint("rebalance", F.col(FACT_KIND), F.col(PART_DATE))
+
+
 class FactStore:
     """Paths and read/write helpers for the stored tables under ``root``."""
 
@@ -200,13 +208,13 @@ class FactStore:
 
     # writes ------------------------------------------------------------------
     def stored_keys_in(self, parts: DataFrame) -> DataFrame:
-        """Stored fact keys in the given (fact, part_date) partitions.
+        """Stored fact keys, with their provenance, in the given (fact, part_date) partitions.
 
         The semi-join on the partition columns lets Spark prune the stored
         dataset to those partitions before any key is compared.
         """
         stored = self.facts().join(F.broadcast(parts), [FACT_KIND, PART_DATE], "left_semi")
-        return stored.select(FACT_KIND, PART_DATE, *ACTUAL_KEY, key_fetch().alias("_key_fetch"))
+        return stored.select(FACT_KIND, PART_DATE, *ACTUAL_KEY, key_fetch().alias("_key_fetch"), *PROVENANCE)
 
     def append_new_facts(self, winners: DataFrame, parts: DataFrame, load_id: str) -> DataFrame:
         """Append batch winners whose key is not stored yet; return the rows of ``load_id``.
@@ -222,9 +230,8 @@ class FactStore:
         stored = self.stored_keys_in(parts)
         cond = [batch[c].eqNullSafe(stored[c]) for c in (FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch")]
         new_rows = batch.join(stored, cond, "left_anti").drop("_key_fetch").withColumn(LOAD_ID, F.lit(load_id))
-        new_rows.select(*STORED_FACT_SCHEMA.fieldNames()).write.mode("append").partitionBy(
-            FACT_KIND, PART_DATE
-        ).parquet(self.facts_path)
+        new_rows = _by_partition(new_rows.select(*STORED_FACT_SCHEMA.fieldNames()))
+        new_rows.write.mode("append").partitionBy(FACT_KIND, PART_DATE).parquet(self.facts_path)
         return self.loaded(load_id)
 
     def loaded(self, load_id: str) -> DataFrame:
@@ -234,30 +241,34 @@ class FactStore:
     def merge_facts(self, winners: DataFrame, parts: DataFrame, load_id: str, latest_wins: bool = False) -> bool:
         """Merge batch winners so that per key the earliest (or latest) arrival is kept.
 
-        New keys are appended.  When some batch key is already stored, the
-        partitions the batch touches are re-ranked together with the batch
-        (stored and incoming versions of a key compete on arrival time, then
-        response id) and replaced.  Their new content is written to a
-        folder of its own first, from which an interrupted merge can be finished.
-        Rows the batch supplies are tagged with ``load_id``.  Returns whether
-        stored rows were replaced.
+        Only partitions in which a batch row displaces a stored one are rewritten:
+        there stored and incoming versions of a key compete on arrival time, then
+        response id.  Elsewhere new keys are appended, so a batch of repeats writes
+        nothing.  The new content of rewritten partitions goes to a folder of its own first,
+        from which an interrupted merge can be finished.  Rows the batch supplies are
+        tagged with ``load_id``.  Returns whether stored rows were replaced.
         """
         batch = winners.select(FACT_KIND, *FACT_COLUMNS, *PROVENANCE).withColumn(PART_DATE, part_date())
         batch = batch.withColumn(LOAD_ID, F.lit(load_id))
         stored_keys = self.stored_keys_in(parts)
         probe = batch.withColumn("_key_fetch", key_fetch())
         cond = [probe[c].eqNullSafe(stored_keys[c]) for c in (FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch")]
-        if probe.join(stored_keys, cond, "left_semi").limit(1).count() == 0:
+        incoming, kept = (F.struct(*[rows[c] for c in PROVENANCE]) for rows in (probe, stored_keys))
+        wins = incoming > kept if latest_wins else incoming < kept
+        displaced = probe.join(stored_keys, [*cond, wins], "left_semi").select(FACT_KIND, PART_DATE).distinct().checkpoint()
+        if displaced.isEmpty():
             self.append_new_facts(winners, parts, load_id)
             return False
-        stored = self.facts().join(F.broadcast(parts), [FACT_KIND, PART_DATE], "left_semi")
-        both = stored.unionByName(batch.select(*stored.columns))
+        touched = F.broadcast(displaced)
+        stored = self.facts().join(touched, [FACT_KIND, PART_DATE], "left_semi")
+        both = stored.unionByName(batch.join(touched, [FACT_KIND, PART_DATE], "left_semi").select(*stored.columns))
         ranked = rank_versions(both.drop(FACT_KIND), latest_wins=latest_wins)
         content = ranked.where(F.col("_winner")).select(*STORED_FACT_SCHEMA.fieldNames())
         merge = f"{load_id}-{uuid.uuid4().hex[:8]}"
-        content.write.mode("errorifexists").partitionBy(FACT_KIND, PART_DATE).parquet(f"{self.root}/merges/{merge}")
+        _by_partition(content).write.mode("errorifexists").partitionBy(FACT_KIND, PART_DATE).parquet(f"{self.root}/merges/{merge}")
         self._log_merge(merge, ended=False)
         self._apply_merge(merge)
+        self.append_new_facts(winners, parts, load_id)
         return True
 
     def _log_merge(self, merge: str, ended: bool) -> None:
@@ -266,7 +277,7 @@ class FactStore:
 
     def _replace_partitions(self, content: DataFrame) -> None:
         """Replace the partitions that occur in ``content``.  A stop half-way can leave some of them without rows."""
-        writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = _by_partition(content).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(FACT_KIND, PART_DATE).parquet(self.facts_path)
 
     def _apply_merge(self, merge: str) -> None:
