@@ -19,6 +19,7 @@ def text_chunks(
 
     Python strings made from a slice then take bounded memory, however many
     rows Spark puts into a batch.  A single longer text is a slice of its own.
+    At the end Arrow gives back the memory it kept, since Python workers stay alive.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -26,6 +27,7 @@ def text_chunks(
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
