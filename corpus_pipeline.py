@@ -69,7 +69,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into sequences of 1024 ids, with the tokenizer in the folder named by TOKENIZER_DIR."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Workers also hold what earlier stages loaded.
-    return pack_documents(docs, path, remembered_words=500_000)
+    return pack_documents(docs, path, remembered_words=100_000)
 
 
 STAGES = [
