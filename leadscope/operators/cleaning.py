@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leadscope.functions.measures import clamp, nan_to_null
@@ -101,18 +101,23 @@ def first_entries(decoded: DataFrame, carry: list[str], keep_markers: bool = Fal
     return exploded.where(F.col("position").isNotNull())
 
 
-def hourly_rows(decoded: DataFrame, keep: list[str] | None = None, keep_markers: bool = False) -> DataFrame:
+def hourly_rows(
+    decoded: DataFrame, keep: list[str] | None = None, keep_markers: bool = False, checks: Observation | None = None
+) -> DataFrame:
     """Explode loadable responses to deduplicated, typed and clamped rows.
 
     ``decoded`` comes from :func:`decode_responses`.  ``keep`` lists extra
     response columns to carry (``arrival_time`` is always carried, since
     first-arrival rules order by it).  ``keep_markers`` is as for
-    :func:`first_entries`.
+    :func:`first_entries`.  ``checks`` receives the counts of :func:`check_rows` from
+    whatever action first runs over the rows.
     """
     carry = ["response_id", "arrival_time", "fetch_time"] + [
         c for c in (keep or []) if c not in ("response_id", "arrival_time", "fetch_time")
     ]
     rows = first_entries(decoded, carry, keep_markers)
+    if checks is not None:
+        rows = rows.observe(checks, *_range_counts(F.col("position").isNotNull()))
     measures = []
     for m in MEASURES:
         value = nan_to_null(F.col(m))
@@ -149,6 +154,27 @@ def unclamped_rows(raw: DataFrame) -> DataFrame:
     return rows.select("response_id", *[nan_to_null(F.col(m)).alias(m) for m in MEASURES])
 
 
+def _range_counts(is_entry: Column) -> list[Column]:
+    """Counts of out-of-range and missing values, before clamping, over rows where ``is_entry`` holds."""
+    counts = [F.count_if(is_entry).alias("total")]
+    for m, (lo, hi) in CLAMP_BOUNDS.items():
+        value = nan_to_null(F.col(m))
+        counts += [
+            F.count_if(is_entry & (value < F.lit(lo))).alias(f"{m}__below"),
+            F.count_if(is_entry & (value > F.lit(hi))).alias(f"{m}__above"),
+            F.count_if(is_entry & value.isNull()).alias(f"{m}__nulls"),
+        ]
+    return counts
+
+
+def check_rows(counts: dict[str, int]) -> list[tuple]:
+    """One (measure, lower, upper, below, above, nulls, total) per range check."""
+    return [
+        (m, lo, hi, *[counts[f"{m}__{part}"] for part in ("below", "above", "nulls")], counts["total"])
+        for m, (lo, hi) in CLAMP_BOUNDS.items()
+    ]
+
+
 def range_audit(raw: DataFrame) -> DataFrame:
     """Count how many values each range check would clamp, before clamping.
 
@@ -157,15 +183,7 @@ def range_audit(raw: DataFrame) -> DataFrame:
     single pass with conditional counts: partial aggregation keeps the
     shuffle to one row per task.
     """
-    rows = unclamped_rows(raw)
-    aggs = [F.count(F.lit(1)).alias("total")]
-    for m, (lo, hi) in CLAMP_BOUNDS.items():
-        aggs += [
-            F.count_if(F.col(m) < F.lit(lo)).alias(f"{m}__below"),
-            F.count_if(F.col(m) > F.lit(hi)).alias(f"{m}__above"),
-            F.count_if(F.col(m).isNull()).alias(f"{m}__nulls"),
-        ]
-    counts = rows.agg(*aggs)
+    counts = unclamped_rows(raw).agg(*_range_counts(F.lit(True)))
     per_measure = [
         F.struct(
             F.lit(m).alias("measure"),

@@ -12,6 +12,8 @@ The load of a batch of responses:
    batch touches, and append both fact kinds in one write;
 4. append the quarantined responses with their reason.
 
+Staging also counts the values that the range checks clamp, and the load log keeps the counts.
+
 Loading the same responses again stores nothing new.
 """
 
@@ -19,16 +21,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leadscope.functions.timefns import fetch_time_from_name, floor_hour
 from leadscope.operators.accuracy import mae_by_city_lead
-from leadscope.operators.cleaning import hourly_rows
+from leadscope.operators.cleaning import check_rows, hourly_rows
 from leadscope.operators.facts import FACT_KIND, pick_first_arrivals, with_fact_kind
 from leadscope.operators.pairs import forecast_pairs
 from leadscope.operators.ranking import dense_position_rank
+from leadscope.plans.curve_updates import update_curves
 from leadscope.plans.store import PART_DATE, FactStore, part_date
 from leadscope.schemas import ACTUAL_KEY, DIM_COLUMNS, FACT_COLUMNS, PLACE
 from leadscope.sources.payloads import decode_responses
@@ -39,19 +43,29 @@ def new_load_id(prefix: str = "load") -> str:
     return f"{prefix}-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def stage_responses(raw: DataFrame) -> DataFrame:
-    """Cleaned hourly rows plus one marker row per response that loads nothing.
+@dataclass
+class StagedBatch:
+    """Cleaned hourly rows, one marker row per response that loads nothing, and the range checks' counts."""
+
+    rows: DataFrame
+    checks: list[tuple]
+
+
+def stage_responses(raw: DataFrame) -> StagedBatch:
+    """Decode and clean a batch once.
 
     Checkpointed, so both the fact load and the quarantine read the staged
     rows instead of parsing the bodies again.
     """
-    decoded = decode_responses(raw)
-    staged = hourly_rows(decoded, keep=["file_name", "http_status", "reason"], keep_markers=True)
-    return staged.checkpoint()
+    counts = Observation()
+    staged = hourly_rows(
+        decode_responses(raw), keep=["file_name", "http_status", "reason"], keep_markers=True, checks=counts
+    ).checkpoint()
+    return StagedBatch(staged, check_rows(counts.get))
 
 
 def load_staged(
-    store: FactStore, staged: DataFrame, load_id: str, merge: bool = False, latest_wins: bool = False
+    store: FactStore, staged: StagedBatch, load_id: str, merge: bool = False, latest_wins: bool = False
 ) -> bool:
     """Load a staged batch; return whether stored rows were replaced.
 
@@ -59,7 +73,8 @@ def load_staged(
     With ``merge`` stored and incoming versions compete on arrival, so the
     result does not depend on the order batches are loaded in.
     """
-    rows = staged.where(F.col("position").isNotNull())
+    store.log_load(load_id, staged.checks)
+    rows = staged.rows.where(F.col("position").isNotNull())
     parts = with_fact_kind(rows).select(FACT_KIND, part_date().alias(PART_DATE)).distinct()
     winners = pick_first_arrivals(rows, latest_wins=latest_wins)
     if merge:
@@ -67,7 +82,7 @@ def load_staged(
     else:
         store.append_new_facts(winners, parts, load_id)
         replaced = False
-    markers = staged.where(F.col("reason").isNotNull())
+    markers = staged.rows.where(F.col("reason").isNotNull())
     store.append_quarantine(markers.select("response_id", "file_name", "http_status", "reason"))
     return replaced
 
@@ -153,13 +168,14 @@ def run_hour(
     config_ordered: DataFrame | None = None,
     seed_dim: DataFrame | None = None,
 ) -> DataFrame:
-    """The scheduled job: seed cities if needed, load one fetch hour, refresh curves.
+    """The scheduled job: seed cities if needed, load one fetch hour, bring the curves up to date.
 
-    Returns the fact rows this run stored.
+    Only pairs that the hour completes are counted.  Returns the fact rows this run stored.
     """
     store.create_missing()
     if config_ordered is not None:
         seed_dimension(store, config_ordered, seed_dim)
-    stored = load_responses(store, fetch_hour_rows(raw, hour))
-    refresh_curves(store)
+    load_id = new_load_id("hour")
+    stored = load_responses(store, fetch_hour_rows(raw, hour), load_id)
+    store.publish_curves(update_curves(store, load_id))
     return stored

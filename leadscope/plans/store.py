@@ -11,6 +11,14 @@ Layout below one root folder (any path every executor can reach):
 ``merges/`` and ``merges_log/``
     The new content of partitions that a merge replaces, and which merges have
     begun and ended.  One that was stopped half-way is finished from its copy.
+``displaced/<load>/``
+    The stored rows that a merge replaced, as they were before it.
+``loads_log/``
+    One row per begun load and range-checked measure: how many values were clamped,
+    and the place curves that were current when the load began.
+``place_curves/<version>/`` and ``place_curves_manifest/``
+    Error sums per grid point and lead, kept current load by load
+    (:mod:`leadscope.plans.curve_updates`).
 ``dim_cities/<version>/`` and ``dim_cities_manifest/``
     The city dimension, in complete versions like the curves.
 ``quarantine/``
@@ -34,7 +42,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadscope.operators.facts import FACT_KIND, rank_versions
+from leadscope.operators.facts import FACT_KIND
 from leadscope.schemas import (
     ACTUAL_KEY,
     CURVE_COLUMNS,
@@ -89,6 +97,31 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+PLACE_CURVE_SCHEMA = T.StructType(
+    [
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("how_many_hours_before", T.LongType()),
+        T.StructField("samples_count", T.LongType()),
+        T.StructField("abs_error_sum", T.DoubleType()),
+        T.StructField("valid_count", T.LongType()),
+    ]
+)
+
+LOAD_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField(LOAD_ID, T.StringType()),
+        T.StructField("curve_version", T.StringType()),
+        T.StructField("measure", T.StringType()),
+        T.StructField("lower", T.DoubleType()),
+        T.StructField("upper", T.DoubleType()),
+        T.StructField("below", T.LongType()),
+        T.StructField("above", T.LongType()),
+        T.StructField("nulls", T.LongType()),
+        T.StructField("total", T.LongType()),
+    ]
+)
+
 MERGE_LOG_SCHEMA = T.StructType([T.StructField("merge", T.StringType()), T.StructField("ended", T.BooleanType())])
 
 
@@ -130,6 +163,10 @@ class FactStore:
     def merge_log_path(self) -> str:
         return f"{self.root}/merges_log"
 
+    @property
+    def load_log_path(self) -> str:
+        return f"{self.root}/loads_log"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
@@ -165,6 +202,7 @@ class FactStore:
         tables = [
             (self.facts_path, STORED_FACT_SCHEMA, [FACT_KIND, PART_DATE]),
             (self.merge_log_path, MERGE_LOG_SCHEMA, None),
+            (self.load_log_path, LOAD_LOG_SCHEMA, None),
             (self.quarantine_path, QUARANTINE_SCHEMA, None),
             (self.manifest_path, MANIFEST_SCHEMA, None),
         ]
@@ -202,6 +240,26 @@ class FactStore:
     def curve_table(self) -> "VersionedTable":
         return VersionedTable(self.spark, self.curves_path, self.manifest_path, CURVE_SCHEMA)
 
+    @property
+    def place_curve_table(self) -> "VersionedTable":
+        return VersionedTable(self.spark, f"{self.root}/place_curves", f"{self.root}/place_curves_manifest", PLACE_CURVE_SCHEMA)
+
+    def load_log(self) -> DataFrame:
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.load_log_path)
+
+    def load_checks(self) -> DataFrame:
+        """How many values each load clamped, per measure; a load that was repeated is listed once."""
+        return self.load_log().drop("curve_version").dropDuplicates([LOAD_ID, "measure"])
+
+    def displaced_by(self, load_id: str) -> DataFrame:
+        """The stored rows that one merge replaced, as they were before it."""
+        try:
+            rows = self.spark.read.schema(STORED_FACT_SCHEMA).parquet(f"{self.root}/displaced/{load_id}")
+            rows.limit(0).collect()
+            return rows
+        except AnalysisException:  # nothing was displaced
+            return self.spark.createDataFrame([], STORED_FACT_SCHEMA)
+
     def curves(self) -> DataFrame:
         """The newest complete curves version (empty before the first refresh)."""
         return self.curve_table.read()
@@ -241,29 +299,35 @@ class FactStore:
     def merge_facts(self, winners: DataFrame, parts: DataFrame, load_id: str, latest_wins: bool = False) -> bool:
         """Merge batch winners so that per key the earliest (or latest) arrival is kept.
 
-        Only partitions in which a batch row displaces a stored one are rewritten:
-        there stored and incoming versions of a key compete on arrival time, then
-        response id.  Elsewhere new keys are appended, so a batch of repeats writes
-        nothing.  The new content of rewritten partitions goes to a folder of its own first,
+        A stored row is displaced if the batch row of its key has an earlier (or later)
+        arrival time, or an equal one and a smaller (or larger) response id.  Only
+        partitions with displaced rows are rewritten; new keys are appended, so a batch of
+        repeats writes nothing.  Displaced rows stay readable under :meth:`displaced_by`.
+        The new content of rewritten partitions goes to a folder of its own first,
         from which an interrupted merge can be finished.  Rows the batch supplies are
         tagged with ``load_id``.  Returns whether stored rows were replaced.
         """
         batch = winners.select(FACT_KIND, *FACT_COLUMNS, *PROVENANCE).withColumn(PART_DATE, part_date())
-        batch = batch.withColumn(LOAD_ID, F.lit(load_id))
+        batch = batch.withColumn(LOAD_ID, F.lit(load_id)).withColumn("_key_fetch", key_fetch())
+        key = [FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch"]
+
+        def same_key(left: DataFrame, right: DataFrame) -> list[F.Column]:
+            return [left[c].eqNullSafe(right[c]) for c in key]
+
         stored_keys = self.stored_keys_in(parts)
-        probe = batch.withColumn("_key_fetch", key_fetch())
-        cond = [probe[c].eqNullSafe(stored_keys[c]) for c in (FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch")]
-        incoming, kept = (F.struct(*[rows[c] for c in PROVENANCE]) for rows in (probe, stored_keys))
+        incoming, kept = (F.struct(*[rows[c] for c in PROVENANCE]) for rows in (batch, stored_keys))
         wins = incoming > kept if latest_wins else incoming < kept
-        displaced = probe.join(stored_keys, [*cond, wins], "left_semi").select(FACT_KIND, PART_DATE).distinct().checkpoint()
+        displaced = stored_keys.join(batch, [*same_key(stored_keys, batch), wins], "left_semi").select(*key).checkpoint()
         if displaced.isEmpty():
             self.append_new_facts(winners, parts, load_id)
             return False
-        touched = F.broadcast(displaced)
-        stored = self.facts().join(touched, [FACT_KIND, PART_DATE], "left_semi")
-        both = stored.unionByName(batch.join(touched, [FACT_KIND, PART_DATE], "left_semi").select(*stored.columns))
-        ranked = rank_versions(both.drop(FACT_KIND), latest_wins=latest_wins)
-        content = ranked.where(F.col("_winner")).select(*STORED_FACT_SCHEMA.fieldNames())
+        touched = F.broadcast(displaced.select(FACT_KIND, PART_DATE).distinct())
+        stored = self.facts().join(touched, [FACT_KIND, PART_DATE], "left_semi").withColumn("_key_fetch", key_fetch())
+        columns = STORED_FACT_SCHEMA.fieldNames()
+        before = stored.join(displaced, same_key(stored, displaced), "left_semi").select(*columns)
+        before.write.mode("overwrite").parquet(f"{self.root}/displaced/{load_id}")
+        staying = stored.join(displaced, same_key(stored, displaced), "left_anti").select(*columns)
+        content = staying.unionByName(batch.join(displaced, same_key(batch, displaced), "left_semi").select(*columns))
         merge = f"{load_id}-{uuid.uuid4().hex[:8]}"
         _by_partition(content).write.mode("errorifexists").partitionBy(FACT_KIND, PART_DATE).parquet(f"{self.root}/merges/{merge}")
         self._log_merge(merge, ended=False)
@@ -271,6 +335,12 @@ class FactStore:
         self.append_new_facts(winners, parts, load_id)
         return True
 
+    def log_load(self, load_id: str, checks: list[tuple]) -> None:
+        """Note that a load begins, with its range checks: (measure, lower, upper, below, above, nulls, total)."""
+        current = self.place_curve_table.current_version()
+        rows = self.spark.createDataFrame([(load_id, current, *check) for check in checks], LOAD_LOG_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.load_log_path)
+
     def _log_merge(self, merge: str, ended: bool) -> None:
         entry = self.spark.createDataFrame([(merge, ended)], MERGE_LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.merge_log_path)

@@ -26,12 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadscope.functions.timefns import floor_hour
-from leadscope.operators.accuracy import mae_by_city_lead
-from leadscope.operators.facts import FACT_KIND
-from leadscope.operators.pairs import forecast_pairs
+from leadscope.plans.curve_updates import city_curves, update_curves
 from leadscope.plans.loading import load_staged, stage_responses
-from leadscope.plans.store import CURVE_SCHEMA, LOAD_ID, FactStore, VersionedTable, version_of
-from leadscope.schemas import CURVE_COLUMNS, FACT_COLUMNS, RAW_SCHEMA
+from leadscope.plans.store import FactStore, VersionedTable, version_of
+from leadscope.schemas import RAW_SCHEMA
 from leadscope.sources.archive import ARCHIVE_SCHEMA
 from leadscope.sources.payloads import decode_responses
 
@@ -85,42 +83,6 @@ def incremental_ingest(
     return store.facts_output()
 
 
-def _delta_pairs(store: FactStore, load_id: str) -> DataFrame:
-    """Pairs that became complete with the facts of one load.
-
-    A pair is counted in the load that stored the later of its two facts:
-    new forecasts against every stored actual, plus earlier forecasts
-    against the new actuals.  No pair is counted twice.
-    """
-    facts = store.facts()
-    new = facts.where(F.col(LOAD_ID) == load_id)
-    old = facts.where(F.col(LOAD_ID).isNull() | (F.col(LOAD_ID) != load_id))
-    new_a = new.where(F.col(FACT_KIND) == "actual").select(*FACT_COLUMNS)
-    new_f = new.where(F.col(FACT_KIND) == "forecast").select(*FACT_COLUMNS)
-    old_f = old.where(F.col(FACT_KIND) == "forecast").select(*FACT_COLUMNS)
-    dim = store.dim_cities()
-    return forecast_pairs(store.fact_actual(), new_f, dim).unionByName(forecast_pairs(new_a, old_f, dim))
-
-
-def _add_curves(current: DataFrame, delta: DataFrame) -> DataFrame:
-    both = current.select(*CURVE_COLUMNS).unionByName(delta.select(*CURVE_COLUMNS))
-    summed = both.groupBy("city_id", "city_name", "country", "how_many_hours_before").agg(
-        F.sum("samples_count").cast("bigint").alias("samples_count"),
-        F.sum("abs_error_sum").alias("abs_error_sum"),
-        F.sum("valid_count").cast("bigint").alias("valid_count"),
-    )
-    return summed.select(
-        "city_id",
-        "city_name",
-        "country",
-        "how_many_hours_before",
-        (F.col("abs_error_sum") / F.nullif(F.col("valid_count"), F.lit(0))).alias("error"),
-        "samples_count",
-        "abs_error_sum",
-        "valid_count",
-    )
-
-
 def streaming_error_curve(
     spark: SparkSession,
     archive_path: str,
@@ -130,31 +92,20 @@ def streaming_error_curve(
 ) -> DataFrame:
     """Keep every city's curve current while responses stream in.
 
-    Each batch loads its facts, sums the pairs they complete, adds those
-    sums to the previous curve and publishes the result under the batch's
-    version.  The curve after the last batch equals the curve computed from
-    all stored facts at once.
+    Each batch loads its facts and changes the stored sums by the pairs that it
+    completes or replaces.  The curve after the last batch equals the curve
+    computed from all stored facts at once.
     """
     store.create_missing()
-    table = VersionedTable(spark, f"{store.root}/stream_curves", f"{store.root}/stream_curves_manifest", CURVE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         load_id = batch_load_id(checkpoint, batch_id)
-        replaced = load_staged(store, stage_responses(batch), load_id, merge=True)
-        if table.has_version_of(load_id):
-            return
-        if replaced:
-            # An earlier-arriving version displaced a stored one, so pairs
-            # counted before may have changed: recount from the stored facts.
-            pairs = forecast_pairs(store.fact_actual(), store.fact_forecast(), store.dim_cities())
-            table.publish(mae_by_city_lead(pairs).select(*CURVE_COLUMNS), version_of(load_id))
-            return
-        delta = mae_by_city_lead(_delta_pairs(store, load_id))
-        table.publish(_add_curves(table.read(), delta), version_of(load_id))
+        load_staged(store, stage_responses(batch), load_id, merge=True)
+        update_curves(store, load_id)
 
     stream = archive_stream(spark, archive_path, files_per_batch)
     _run(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
-    return table.read()
+    return city_curves(store)
 
 
 def fetch_counts(raw: DataFrame) -> DataFrame:
