@@ -1,7 +1,7 @@
 """Tell a text's language with one Bloom filter that answers for all languages at once.
 
-The filter is bit-sliced: each position holds a word with one bit per language,
-and an n-gram is in a language if that language's bit is set at all of the
+The filter is bit-sliced: each position holds one bit per language, in as many
+words as the languages need, and an n-gram is in a language if that language's bit is set at all of the
 n-gram's positions.  Combining the positions with AND therefore returns every
 language that has the n-gram.  A text's n-grams are counted per language, the
 hits that the filter's fill explains by chance are taken off, and the language
@@ -24,7 +24,8 @@ from leadscope.llm.chunks import staged, text_chunks
 from leadscope.llm.words import mixed, totals, window_hashes
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 63
+# Languages per word of a mask; a word's sign bit stays free.
+WORD_BITS = 63
 
 
 @lru_cache(maxsize=1)
@@ -60,7 +61,7 @@ def letter_ngrams(texts: list[str], lengths: tuple[int, ...]) -> tuple[np.ndarra
 
 @dataclass
 class LanguageFilter:
-    """``table`` holds a language mask per position; its length is a power of two."""
+    """``table`` has a row per position, a power of two of them, with the words of its language mask."""
 
     languages: list[str]
     table: np.ndarray
@@ -74,8 +75,8 @@ class LanguageFilter:
         ]
 
     def masks(self, hashes: np.ndarray) -> np.ndarray:
-        """All languages of each n-gram, as a bit mask."""
-        found = np.full(len(hashes), -1, np.int64)
+        """All languages of each n-gram, as a row of bit masks."""
+        found = np.full((len(hashes), self.table.shape[1]), -1, np.int64)
         for at in self.positions(hashes, self.probes, len(self.table)):
             found &= self.table[at]
         return found
@@ -86,9 +87,9 @@ class LanguageFilter:
         ngrams = np.bincount(owner, minlength=texts)
         columns = []
         for n in range(len(self.languages)):
-            bit = np.int64(1) << np.int64(n)
-            by_chance = np.mean((self.table & bit) != 0) ** self.probes
-            found = totals((masks & bit) != 0, owner, texts)
+            word, bit = n // WORD_BITS, np.int64(1) << np.int64(n % WORD_BITS)
+            by_chance = np.mean((self.table[:, word] & bit) != 0) ** self.probes
+            found = totals((masks[:, word] & bit) != 0, owner, texts)
             columns.append(np.maximum(0, (found - by_chance * ngrams) / max(1e-9, 1 - by_chance)))
         return np.column_stack(columns)
 
@@ -109,6 +110,7 @@ def learn_filter(
     there and at least ``least_share`` times as often, per n-gram of text, as in
     the language where it is most common.
     """
+    spark = docs.sparkSession
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     shares = known.groupBy("lang").agg((most_learned / F.count(F.lit(1))).alias("share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
@@ -131,29 +133,34 @@ def learn_filter(
     )
     sums = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("times").alias("n")).collect()}
     languages = sorted(sums)
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"the filter holds {MOST_LANGUAGES} languages, not {len(languages)}")
+    words = max(1, -(-len(languages) // WORD_BITS))
     if not languages:
-        return LanguageFilter([], np.zeros(size, np.int64), probes)
-    of_lang = F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(sums[lang]))])
-    bit_of = F.create_map(*[F.lit(x) for n, lang in enumerate(languages) for x in (lang, 1 << n)])
-    rate = counts.where(F.col("times") >= least_count).withColumn("rate", F.col("times") / of_lang[F.col("lang")])
+        return LanguageFilter([], np.zeros((size, words), np.int64), probes)
+    numbered = spark.createDataFrame(
+        [(lang, float(sums[lang]), n // WORD_BITS, 1 << (n % WORD_BITS)) for n, lang in enumerate(languages)],
+        "lang string, ngrams double, word int, bit long",
+    )
+    rate = counts.where(F.col("times") >= least_count).join(F.broadcast(numbered), "lang")
+    rate = rate.withColumn("rate", F.col("times") / F.col("ngrams"))
+    mask = "aggregate(filter(langs, x -> x.word = {} and x.rate >= top * {}), 0L, (a, x) -> a | x.bit)"
     members = (
         rate.groupBy("ngram")
-        .agg(F.max("rate").alias("top"), F.collect_list(F.struct("rate", bit_of[F.col("lang")].alias("bit"))).alias("langs"))
-        .select("ngram", F.expr(f"aggregate(filter(langs, x -> x.rate >= top * {least_share}), 0L, (a, x) -> a | x.bit)").alias("mask"))
+        .agg(F.max("rate").alias("top"), F.collect_list(F.struct("rate", "word", "bit")).alias("langs"))
+        .select("ngram", *[F.expr(mask.format(n, least_share)).alias(f"mask{n}") for n in range(words)])
     )
+    masks = [f"mask{n}" for n in range(words)]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch.column("ngram").to_numpy().view(np.uint64)
             for at in LanguageFilter.positions(hashes, probes, size):
-                yield pa.RecordBatch.from_arrays([pa.array(at), batch.column("mask")], names=["at", "mask"])
+                yield pa.RecordBatch.from_arrays([pa.array(at), *map(batch.column, masks)], names=["at", *masks])
 
     # One row per position at most, whatever the corpus holds.
-    filled = members.mapInArrow(place, "at long, mask long").groupBy("at").agg(F.bit_or("mask").alias("mask")).toPandas()
-    table = np.zeros(size, np.int64)
-    table[filled["at"].to_numpy()] = filled["mask"].to_numpy()
+    placed = members.mapInArrow(place, ", ".join(["at long", *(f"{mask} long" for mask in masks)]))
+    filled = placed.groupBy("at").agg(*[F.bit_or(mask).alias(mask) for mask in masks]).toPandas()
+    table = np.zeros((size, words), np.int64)
+    table[filled["at"].to_numpy()] = filled[masks].to_numpy()
     return LanguageFilter(languages, table, probes)
 
 

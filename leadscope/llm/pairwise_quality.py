@@ -137,13 +137,18 @@ def fit_ranking(features: np.ndarray, quality: np.ndarray, pairs: int = 60_000,
     return model
 
 
+def _place(column: str) -> F.Column:
+    """A place from 0 to below 1 that only depends on the column's value."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 40)) / float(1 << 40)
+
+
 def rank_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> DataFrame:
     """Score every ``doc_id, text`` after learning from ``labels`` (``doc_id, quality``).
 
     Returns ``doc_id``, ``score`` (0 to 1, higher is better) and ``accepted``
-    (score at or above ACCEPT).  The model is fitted on at most
-    ``most_labelled`` labelled documents, chosen by a hash of their ids; every
-    document is scored.
+    (score at or above ACCEPT).  The model is fitted on about ``most_labelled``
+    labelled documents at most, chosen by a hash of their ids before any of them leaves its
+    task; every document is scored.
 
     Null texts score as empty ones.  Labels other than 0 and 1, nulls and
     labels of unknown documents are ignored; repeated rows are scored once each.
@@ -164,12 +169,10 @@ def rank_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000
         "quality-features",
     )
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality in (0, 1)")
-    sample = (
-        measured.join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(most_labelled)
-        .toPandas()
-    )
+    share = most_labelled / max(1, measured.select("doc_id").join(known, "doc_id").count())
+    sample = measured.join(known.where(_place("doc_id") < share), "doc_id").toPandas()
+    # Rows arrive in any order, and the pairs are drawn by position.
+    sample = sample.sort_values(["doc_id", "quality"], ignore_index=True)
     width = text_features([""]).shape[1]
     features = np.array(sample["features"].tolist(), float).reshape(-1, width)
     model = fit_ranking(features, sample["quality"].to_numpy())

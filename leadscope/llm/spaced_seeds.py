@@ -36,11 +36,15 @@ def seeds(hashes: np.ndarray, starts: np.ndarray, masks: tuple[str, ...]) -> tup
     """All seed hashes of some texts, and the place of the first word of each."""
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     keys, places = [], []
-    for number, mask in enumerate(masks, 1):
+    for mask in masks:
+        # Each mask has keys of its own, whichever others are in use.
+        number = int(mask.replace("#", "2").replace(".", "1"))
         found = window_hashes(hashes, [at for at, kind in enumerate(mask) if kind == "#"])
         inside = owner[: len(found)] == owner[len(mask) - 1 :] if len(found) else np.zeros(0, bool)
         keys.append(mixed(found[inside] + np.uint64(number)))
         places.append(np.flatnonzero(inside))
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(keys), np.concatenate(places)
 
 
@@ -85,20 +89,28 @@ def find_leaks(
     the longest passage of each pair, where it starts in both texts, its length
     and its count of equal words.
 
+    Items with fewer words than the shortest mask are found by a hash of the whole item, so
+    only without changed words.
+
     Documents are read once.  Their seeds first pass a bit table of the items'
     seeds, whose size is fixed, and only what is left is shuffled and joined, so
     the number of items isn't limited.  Null and empty texts share nothing, nor
-    do items with fewer words than the shortest mask.  Repeated items and
-    documents are reported once per pair of ids.
+    do short items without a letter or digit.
+    Repeated items and documents are reported once per pair of ids.
     """
+    shortest = min(map(len, masks))
 
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = split_words(chunk.column("text").to_pylist())
             hashes = words.hashes(plain_word)
+            no_word = split_words(["-"]).hashes(plain_word)[0]
             for n, item_id in enumerate(chunk.column("item_id").to_pylist()):
                 own = hashes[words.starts[n] : words.starts[n + 1]]
-                keys, places = seeds(own, np.array([0, len(own)]), masks)
+                own_masks = masks
+                if len(own) < shortest:
+                    own_masks = ("#" * len(own),) if (own != no_word).any() else ()
+                keys, places = seeds(own, np.array([0, len(own)]), own_masks)
                 yield pa.RecordBatch.from_pylist(
                     [{"item_id": item_id, "item_words": own.view(np.int64), "seeds": [
                         {"seed": k, "item_at": p} for k, p in zip(keys.view(np.int64).tolist(), places.tolist())]}],
@@ -124,6 +136,9 @@ def find_leaks(
     table = np.zeros(1 << (filter_bits - 6), np.uint64)
     table[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast(table)
+    # Documents are only searched for whole short items of lengths that occur.
+    lengths = tests.select(F.size("item_words").alias("n")).where(F.col("n").between(1, shortest - 1)).distinct().collect()
+    document_masks = (*masks, *("#" * row["n"] for row in lengths))
 
     def document_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stretches of documents around seeds that an item may have too."""
@@ -136,7 +151,7 @@ def find_leaks(
             ids = chunk.column("doc_id").to_pylist()
             words = split_words(chunk.column("text").to_pylist())
             hashes = words.hashes(plain_word)
-            keys, places = seeds(hashes, words.starts, masks)
+            keys, places = seeds(hashes, words.starts, document_masks)
             at = keys >> np.uint64(64 - filter_bits)
             hit = (known[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
             keys, places = keys[hit], places[hit]
