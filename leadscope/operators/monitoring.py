@@ -16,29 +16,29 @@ def payload_quarantine(decoded: DataFrame) -> DataFrame:
     )
 
 
-def fetch_failures(decoded: DataFrame) -> DataFrame:
+def fetch_failures(stamped: DataFrame) -> DataFrame:
     """Failed requests (timeouts included) per fetch date and status."""
-    failed = decoded.where(F.col("http_status").isNull() | (F.col("http_status") != 200))
+    failed = stamped.where(F.col("http_status").isNull() | (F.col("http_status") != 200))
     return failed.groupBy(F.to_date("fetch_time").alias("fetch_date"), "http_status").agg(
         F.count(F.lit(1)).alias("failures")
     )
 
 
-def late_arrivals(decoded: DataFrame, limit: float = 60.0) -> DataFrame:
+def late_arrivals(stamped: DataFrame, limit: float = 60.0) -> DataFrame:
     """Responses archived more than ``limit`` minutes after their fetch time."""
     delay = minutes_between("fetch_time", "arrival_time")
-    return decoded.select(
+    return stamped.select(
         "response_id", "file_name", "fetch_time", "arrival_time", delay.alias("delay_minutes")
     ).where(F.col("delay_minutes") > F.lit(limit))
 
 
-def refetch_conflicts(decoded: DataFrame) -> DataFrame:
+def refetch_conflicts(stamped: DataFrame) -> DataFrame:
     """Requested points fetched more than once in one fetch hour.
 
     Bodies are compared by their SHA-256 digest, so only 32-byte digests are
     shuffled, not the bodies themselves.
     """
-    ok = decoded.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    ok = stamped.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     grouped = ok.groupBy("req_latitude", "req_longitude", "fetch_time").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_distinct(F.sha2("body", 256)).alias("distinct_bodies"),

@@ -157,14 +157,16 @@ def handle_missing(clean: DataFrame, measures: list[str] | None = None) -> DataF
     measures = measures or MEASURES
     series = Window.partitionBy("response_id", *PLACE).orderBy("time")
     before = series.rowsBetween(Window.unboundedPreceding, -1)
-    after = series.rowsBetween(1, Window.unboundedFollowing)
+    # Later values are read backwards: a frame that grows row by row takes linear time, while
+    # one that reaches to the end of the series is read anew for every row.
+    after = Window.partitionBy("response_id", *PLACE).orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
     t = epoch_seconds("time").cast("double")
     cols = []
     for m in measures:
         point = F.when(F.col(m).isNotNull(), F.struct(t.alias("t"), F.col(m).alias("v")))
         cols += [
             F.last(point, ignorenulls=True).over(before).alias(f"_p_{m}"),
-            F.first(point, ignorenulls=True).over(after).alias(f"_n_{m}"),
+            F.last(point, ignorenulls=True).over(after).alias(f"_n_{m}"),
         ]
     with_sides = clean.select("response_id", *PLACE, "time", t.alias("_t"), *measures, *cols)
     entries = []

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadscope.functions.timefns import fetch_time_from_name
 from leadscope.operators import explore, models, monitoring, series
 from leadscope.operators.accuracy import mae_by_city_lead as curves_of
 from leadscope.operators.cleaning import clean_hourly as clean_of
@@ -32,6 +33,11 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_responses(read_raw_responses(spark, data_dir))
 
 
+def _stamped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with each response's fetch time, which is in the file name; no body is parsed."""
+    return read_raw_responses(spark, data_dir).withColumn("fetch_time", fetch_time_from_name("file_name"))
+
+
 def clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned hourly frame before the actual/forecast split."""
     return clean_of(read_raw_responses(spark, data_dir))
@@ -118,15 +124,15 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.fetch_failures(_decoded(spark, data_dir))
+    return monitoring.fetch_failures(_stamped(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, limit: float = 60.0) -> DataFrame:
-    return monitoring.late_arrivals(_decoded(spark, data_dir), limit)
+    return monitoring.late_arrivals(_stamped(spark, data_dir), limit)
 
 
 def refetch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.refetch_conflicts(_decoded(spark, data_dir))
+    return monitoring.refetch_conflicts(_stamped(spark, data_dir))
 
 
 def fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
