@@ -6,8 +6,9 @@ densities is the article.  Neighbours on its path up to the body are taken too
 if they are as dense as the least dense node on that path, since long articles
 may be split over several containers.
 
-Names and tags are hints only.  A container named like side matter is left out of
-the search, but within the article it is dropped only if its text is thin as well.
+Names and tags are hints.  A container named like side matter is left out of the
+search, but within the article it is dropped only if its text is thin as well.  One
+whose whole name says that it holds comments, a notice or an advert is always dropped.
 An ``article`` element around the densest subtree is taken whole, with its
 headings, and one beside it needs no more than text that isn't thin.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -44,6 +46,16 @@ ASIDE_NAMES = set(
     " recommended newsletter subscribe subscription signup login widget pagination pager toolbar complementary"
     " contentinfo search".split()
 )
+# Those of them that name comments, notices and adverts.
+NEVER_TEXT = set(
+    "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent"
+    " gdpr notice comment comments commentlist disqus reply replies respond".split()
+)
+# Words that only say what kind of box an element is.
+BOX_WORDS = set(
+    "area bar block body bottom box card container content div form group holder inner item list outer panel section"
+    " slot space thread top unit wrap wrapper".split()
+)
 # Elements of running text, which their names say nothing about: ids of headings are often made from their words.
 TEXT = INLINE | set("h1 h2 h3 h4 h5 h6 p li dt dd pre blockquote figcaption".split())
 # Text is thin if its density is below this part of the article's.
@@ -63,28 +75,33 @@ class Page(HTMLParser):
     ``parent``, ``last`` and ``tag`` describe node n, whose subtree is n to
     last[n].  ``pieces`` holds (node, block, text).  With ``whole`` only unseen
     elements are left out, otherwise side matter too.  ``named`` marks containers
-    that only their names make side matter.
+    that only their names make side matter, and ``never`` those of them that hold
+    comments, notices or adverts.
     """
 
     def __init__(self, html: str, whole: bool = False):
         super().__init__(convert_charrefs=True)
         self.whole = whole
         self.tag, self.parent, self.last, self.skipped = ["#page"], [-1], [0], [False]
-        self.named = [False]
+        self.named, self.never, self.inside = [False], [False], [False]
         self.pieces: list[tuple[int, int, str]] = []
         self.links: list[str] = []
         self.title: list[str] = []
-        self.open, self.block = [0], 0
+        self.open, self.open_tags, self.block = [0], Counter(["#page"]), 0
         self.feed(html)
         self.close()
         while len(self.open) > 0:
             self._pop()
 
     def _pop(self) -> None:
-        self.last[self.open.pop()] = len(self.tag) - 1
+        node = self.open.pop()
+        self.last[node] = len(self.tag) - 1
+        self.open_tags[self.tag[node]] -= 1
 
     def _end_open(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` comes first."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tag[self.open[depth]]
             if tag in tags:
@@ -94,12 +111,11 @@ class Page(HTMLParser):
             if tag in within:
                 return
 
-    def _skips(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _skips(self, tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool:
         if tag in UNSEEN:
             return True
         if self.whole or tag in ("html", "body", "article", "main"):
             return False
-        inside = any(self.tag[n] in ("article", "main") for n in self.open)
         if tag in ASIDE and not (tag == "header" and inside):
             return True
         for name, value in attrs:
@@ -109,22 +125,23 @@ class Page(HTMLParser):
                 return True
         return False
 
-    def _named_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether a container's class, id or role has a word for side matter."""
-        if self.whole or tag in TEXT or tag in ("html", "body", "article", "main"):
-            return False
-        inside = any(self.tag[n] in ("article", "main") for n in self.open)
+    def _named_aside(self, tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> tuple[bool, bool]:
+        """Whether a container's class, id or role has a word for side matter, and whether it says nothing else.
+
+        "comments-area" says nothing but that it holds comments, "notice-periods" may be a topic.
+        """
+        if self.whole or tag in TEXT or tag in ("html", "body", "main"):
+            return False, False
+        aside = never = False
         for name, value in attrs:
             if name in ("class", "id", "role"):
-                words = set()
                 for part in (value or "").split():
-                    own = {word.lower() for word in NAME.findall(part)}
-                    words |= own if not own & ABOUT_OTHERS else set()
-                if inside:
-                    words -= {"header", "banner"}
-                if words & ASIDE_NAMES:
-                    return True
-        return False
+                    words = {word.lower() for word in NAME.findall(part)}
+                    if words & ABOUT_OTHERS:
+                        continue
+                    aside |= bool((words - {"header", "banner"} if inside else words) & ASIDE_NAMES)
+                    never |= bool(words & NEVER_TEXT) and words <= ASIDE_NAMES | BOX_WORDS
+        return never or aside and tag != "article", never
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -144,9 +161,14 @@ class Page(HTMLParser):
         self.tag.append(tag)
         self.parent.append(parent)
         self.last.append(0)
-        self.skipped.append(self.skipped[parent] or self._skips(tag, attrs))
-        self.named.append(self._named_aside(tag, attrs))
+        inside = self.inside[parent] or self.tag[parent] in ("article", "main")
+        named, never = self._named_aside(tag, attrs, inside)
+        self.inside.append(inside)
+        self.skipped.append(self.skipped[parent] or self._skips(tag, attrs, inside))
+        self.named.append(named)
+        self.never.append(never)
         self.open.append(len(self.tag) - 1)
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -229,8 +251,11 @@ class Page(HTMLParser):
                 enough = density[main] * THIN if self.tag[node] == "article" else least
                 if density[node] >= enough > 0:
                     chosen.append(node)
-        thin = [named and density[node] < density[main] * THIN for node, named in enumerate(self.named)]
-        return self.text(chosen, self._below(thin))
+        dropped = [
+            never or named and density[node] < density[main] * THIN
+            for node, (named, never) in enumerate(zip(self.named, self.never))
+        ]
+        return self.text(chosen, self._below(dropped))
 
     def _below(self, marks: list[bool]) -> list[bool]:
         """Whether each node or one that it lies in is marked."""
@@ -243,7 +268,8 @@ class Page(HTMLParser):
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every ``page_id, url, html``, without menus, notices, adverts, forms and comments.
 
-    Comments that lie within the article and are about as dense as it stay.
+    Within the article, containers of comments, notices and adverts are told by their
+    class, id or role; without such a name they stay if they are about as dense as it.
 
     Returns ``page_id, url, text``.  Blocks are joined in page order by a
     newline.  Null and empty html, and pages without an article, give an empty

@@ -271,3 +271,21 @@ def test_repeated_headers_and_all_gzip_members_are_kept():
     assert [value for name, value in found["http_headers"] if name == "Set-Cookie"] == ["a=1", "b=2"]
     assert [value for name, value in found["source_headers"] if name == "WARC-Concurrent-To"] == ["<urn:x:1>", "<urn:x:2>"]
     assert text["content"] == "First part\nSecond part"
+
+
+def test_comments_notices_and_adverts_within_the_article_are_dropped_by_name():
+    part = "".join(f"<p>Sentence {n} of this made-up article is about as long as the others.</p>" for n in range(6))
+    remark = "<p>A remark that was made up for the test and is as long as a paragraph.</p>" * 3
+
+    def keeps(start, end):
+        text = Page(f"<body><article class='post has-comments'>{part}<{start}>{remark}</{end}>{part}</article>").main_text()
+        assert text.count("Sentence") == 12
+        return "remark" in text
+
+    assert not keeps("div class='comments-area'", "div")
+    assert not keeps("section id='cookie-notice'", "section")
+    assert not keeps("div class='wide ad-slot-1'", "div")
+    assert not keeps("article class='comment'", "article")
+    # Ids made from headings name topics.
+    assert keeps("section id='notice-periods'", "section")
+    assert keeps("section id='search-methods'", "section")
