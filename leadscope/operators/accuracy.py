@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadscope.functions.labels import degrees_label, title_case_upper
 from leadscope.functions.measures import absolute_error, angular_error
 from leadscope.operators.ranking import dense_position_rank
-
+from leadscope.schemas import DIRECTIONS
 
 
 def _abs() -> Column:
@@ -29,6 +29,11 @@ def _both() -> Column:
     return F.col("actual_temp").isNotNull() & F.col("predicted_temp").isNotNull()
 
 
+def lead_day() -> Column:
+    """Whole days of lead time: leads 1 to 23 are day 0."""
+    return F.floor(F.col("lead_time") / F.lit(24)).cast("bigint")
+
+
 def _curve_aggs() -> list[Column]:
     return [
         F.avg(_abs()).alias("error"),
@@ -62,7 +67,7 @@ def error_at_lead(curve: DataFrame, lead: int = 24) -> DataFrame:
 def mae_by_lead_day(pairs: DataFrame) -> DataFrame:
     """Mean absolute error per whole day of lead (leads 1-23 are day 0)."""
     return (
-        pairs.groupBy(F.floor(F.col("lead_time") / F.lit(24)).cast("bigint").alias("lead_day"))
+        pairs.groupBy(lead_day().alias("lead_day"))
         .agg(F.avg(_abs()).alias("error"), F.count(F.lit(1)).alias("samples_count"))
         .orderBy("lead_day")
     )
@@ -225,14 +230,12 @@ def approx_distinct_target_hours(pairs: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-def sampled_error_curve(pairs: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Estimate the all-city curve from a Bernoulli sample of pairs.
+def sampled_error_curve(sample: DataFrame, fraction: float) -> DataFrame:
+    """Estimate the all-city curve from pairs that are a ``fraction`` of all.
 
-    Sampling is per row inside each task, so the work shrinks with the
-    fraction.  ``samples_count`` is the number of sampled pairs and
-    ``estimated_pairs`` scales it back by the fraction.
+    ``samples_count`` is the number of sampled pairs and ``estimated_pairs``
+    scales it back by the fraction.
     """
-    sample = pairs.sample(withReplacement=False, fraction=fraction, seed=seed)
     return sample.groupBy(F.col("lead_time").alias("how_many_hours_before")).agg(
         F.avg(_abs()).alias("error"),
         F.count(F.lit(1)).alias("samples_count"),
@@ -272,25 +275,33 @@ def persistence_skill(pairs: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def _error_by_measure(mpairs: DataFrame, measures: list[str], group: Column) -> DataFrame:
+    """Mean absolute error per measure and ``group``, around the circle for directions.
+
+    All measures are aggregated side by side and made into rows afterwards, so
+    pairs aren't multiplied by the number of measures.
+    """
+
+    def score(measure: str) -> Column:
+        difference = angular_error if measure in DIRECTIONS else absolute_error
+        error = difference(f"actual_{measure}", f"forecast_{measure}")
+        return F.struct(F.lit(measure).alias("measure"), F.avg(error).alias("mae"), F.count(error).alias("valid_count"))
+
+    name = "_group"
+    scores = mpairs.groupBy(group.alias(name)).agg(F.array(*[score(m) for m in measures]).alias("scores"))
+    return scores.select(name, F.inline("scores"))
+
+
 def error_by_measure_lead(mpairs: DataFrame, measures: list[str]) -> DataFrame:
-    """Mean absolute error per measure and lead over ``measure_pairs`` output."""
-    long = mpairs.select(
-        "lead_time",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(m).alias("measure"),
-                        F.col(f"actual_{m}").alias("a"),
-                        F.col(f"forecast_{m}").alias("f"),
-                    )
-                    for m in measures
-                ]
-            )
-        ),
-    )
-    err = absolute_error("a", "f")
-    return long.groupBy("measure", "lead_time").agg(F.avg(err).alias("mae"), F.count(err).alias("valid_count"))
+    """Mean absolute error per measure and lead hour over ``measure_pairs`` output."""
+    scores = _error_by_measure(mpairs, measures, F.col("lead_time"))
+    return scores.select("measure", F.col("_group").alias("lead_time"), "mae", "valid_count")
+
+
+def error_by_measure_day(mpairs: DataFrame, measures: list[str]) -> DataFrame:
+    """Mean absolute error per measure and whole day of lead (leads 1-23 are day 0)."""
+    scores = _error_by_measure(mpairs, measures, lead_day())
+    return scores.select("measure", F.col("_group").alias("lead_day"), "mae", "valid_count")
 
 
 def rain_brier_by_lead(mpairs: DataFrame) -> DataFrame:

@@ -100,6 +100,16 @@ def pairs_from_rows(
     )
 
 
+def sample_hours(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """The rows of about ``fraction`` of all target hours and places, the same ones for a ``seed``.
+
+    An hour's actual and all its forecasts stay together, so pairs made from the
+    sample are a sample of all pairs.
+    """
+    steps = 1_000_000
+    return rows.where(F.pmod(F.xxhash64(*ACTUAL_KEY, F.lit(seed)), F.lit(steps)) < F.lit(round(fraction * steps)))
+
+
 def facts_output(facts: DataFrame) -> DataFrame:
     """Facts in the published column order, with the ``fact`` name first."""
     return facts.select(FACT_KIND, *FACT_COLUMNS)
@@ -124,6 +134,7 @@ __all__ = [
     "pairs_from_rows",
     "pick_first_arrivals",
     "rank_versions",
+    "sample_hours",
     "split_facts",
     "weather_rows",
     "with_fact_kind",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope.functions.timefns import add_hours, floor_hour, minutes_between
-from leadscope.schemas import PLACE
+from leadscope.schemas import ACTUAL_KEY, CONFIG_COLUMNS, PLACE
 
 
 def payload_quarantine(decoded: DataFrame) -> DataFrame:
@@ -136,3 +136,59 @@ def enrich_from_config(weather: DataFrame, config_ordered: DataFrame) -> DataFra
     return fact_points(weather).join(first, PLACE, "left").select(
         *PLACE, F.col("_c.city_name").alias("city_name"), F.col("_c.country").alias("country"), "fact_rows"
     )
+
+
+def city_coverage(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per city its hours with an actual, hours with forecasts, and scored pairs.
+
+    ``facts`` hold both kinds, for places of cities only.  Hours after the last fetch
+    can't have been scored yet and aren't counted as forecast.  Cities without facts get zeros.
+    """
+    is_actual = F.col("fact") == "actual"
+    is_ahead = ~is_actual & (F.col("lead_time") > 0)
+    # One row per place and hour, a small part of the facts, so that they are derived only once.
+    hours = (
+        facts.groupBy(*ACTUAL_KEY)
+        .agg(
+            F.max("fetch_time").alias("last_fetch"),
+            F.max(is_actual).alias("has_actual"),
+            F.max(is_ahead).alias("has_forecast"),
+            F.count(F.when(is_actual, F.col("temperature_2m"))).alias("actual_temps"),
+            F.count(F.when(is_ahead, F.col("temperature_2m"))).alias("forecast_temps"),
+        )
+        .checkpoint()
+    )
+    last_fetch = F.lit(hours.agg(F.max("last_fetch")).first()[0]).cast("timestamp_ntz")
+    counts = hours.groupBy(*PLACE).agg(
+        F.count_if("has_actual").alias("actual_hours"),
+        F.count_if(F.col("has_forecast") & (F.col("time") <= last_fetch)).alias("forecast_hours"),
+        F.sum(F.when(F.col("actual_temps") > 0, F.col("forecast_temps"))).alias("scored_pairs"),
+    )
+    zero_if_none = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("actual_hours", "forecast_hours", "scored_pairs")]
+    return dim.join(counts, PLACE, "left").select("city_id", "city_name", "country", *zero_if_none)
+
+
+def corrected_config(config: DataFrame, echoed: DataFrame) -> DataFrame:
+    """The city configuration with the grid points that the provider really answers for.
+
+    ``echoed`` comes from :func:`leadscope.sources.payloads.echoed_points`; of several
+    replies for one requested point the latest counts, then the one with the largest id.
+    ``status`` is 'right' if the configured point was, 'corrected' if not, and
+    'unknown' if no reply tells, in which case the old point stays.  Repeated rows are
+    answered once.
+    """
+    requested = ["req_latitude", "req_longitude"]
+    latest = echoed.groupBy(*requested).agg(
+        F.max_by(F.struct(*PLACE), F.struct("fetch_time", "reply_id")).alias("echo")
+    )
+    cities = config.select(*CONFIG_COLUMNS).distinct().withColumnsRenamed({c: f"old_{c}" for c in PLACE})
+    same = F.col("old_latitude").eqNullSafe(F.col("echo.latitude")) & F.col("old_longitude").eqNullSafe(F.col("echo.longitude"))
+    known = F.col("echo").isNotNull()
+    return cities.join(latest, requested, "left").select(
+        "city_name",
+        "country",
+        *requested,
+        *[f"old_{c}" for c in PLACE],
+        *[F.when(known, F.col(f"echo.{c}")).otherwise(F.col(f"old_{c}")).alias(c) for c in PLACE],
+        F.when(~known, "unknown").when(same, "right").otherwise("corrected").alias("status"),
+    )

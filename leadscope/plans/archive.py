@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.operators.cleaning import hourly_rows
-from leadscope.operators.facts import pairs_from_rows, pick_first_arrivals, split_facts
+from leadscope.operators.facts import pairs_from_rows, pick_first_arrivals, sample_hours, split_facts
 from leadscope.operators.joins import broadcast_if_small
 from leadscope.operators.pairs import attach_cities, city_points, temperature_pairs
 from leadscope.schemas import PLACE
@@ -84,6 +84,13 @@ def archive_pairs(
     return temperature_pairs(archive_measure_pairs(spark, data_dir, ["temperature_2m"], city, leads))
 
 
+def sampled_archive_pairs(spark: SparkSession, data_dir: str, fraction: float, seed: int) -> DataFrame:
+    """Temperature pairs of a sample of target hours and places, chosen before anything is shuffled."""
+    rows = sample_hours(_rows(read_raw_responses(spark, data_dir), None), fraction, seed)
+    raw_pairs = pairs_from_rows(rows, ["temperature_2m"])
+    return temperature_pairs(attach_cities(raw_pairs, read_dim_cities(spark, data_dir)))
+
+
 def archive_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual table alone; only rows at lead 0 are shuffled."""
     rows = _rows(read_raw_responses(spark, data_dir), None).where(F.col("lead_time") == 0)

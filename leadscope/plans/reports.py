@@ -15,10 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.operators import accuracy as acc
+from leadscope.operators import daily
+from leadscope.operators.monitoring import city_coverage as coverage_of
 from leadscope.operators.pairs import forecast_error_view as error_view
 from leadscope.operators.pairs import forecast_pairs as pairs_of
-from leadscope.plans.archive import archive_measure_pairs, archive_pairs, archive_tables
-from leadscope.schemas import SCALAR_SCORED_MEASURES
+from leadscope.plans.archive import (
+    archive_facts,
+    archive_measure_pairs,
+    archive_pairs,
+    archive_tables,
+    sampled_archive_pairs,
+)
+from leadscope.schemas import MEASURES, SCALAR_SCORED_MEASURES
 from leadscope.sources.tables import read_dim_cities
 
 HISTORY_COLUMNS = [
@@ -193,7 +201,8 @@ def approx_distinct_target_hours(spark: SparkSession, data_dir: str) -> DataFram
 def sampled_error_curve(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 7
 ) -> DataFrame:
-    return acc.sampled_error_curve(archive_pairs(spark, data_dir), fraction, seed)
+    """The all-city curve estimated from a ``fraction`` of the target hours and places."""
+    return acc.sampled_error_curve(sampled_archive_pairs(spark, data_dir, fraction, seed), fraction)
 
 
 def persistence_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +216,27 @@ def error_by_measure_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.error_by_measure_lead(mp, SCALAR_SCORED_MEASURES)
 
 
+def error_by_measure_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of all measures per whole day of lead; wind directions around the circle."""
+    return acc.error_by_measure_day(archive_measure_pairs(spark, data_dir, MEASURES), MEASURES)
+
+
+def daily_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual highs and lows per city, day and fetch."""
+    return daily.daily_high_low(archive_pairs(spark, data_dir))
+
+
+def frost_warnings(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
+    """How far ahead frost forecasts hold, per whole day of lead."""
+    return daily.frost_warnings(archive_pairs(spark, data_dir), threshold)
+
+
+def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours and scored pairs each city's curve rests on."""
+    dim = read_dim_cities(spark, data_dir)
+    return coverage_of(archive_facts(spark, data_dir, places=dim), dim)
+
+
 def rain_brier_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     mp = archive_measure_pairs(spark, data_dir, ["precipitation_probability", "precipitation"])
     return acc.rain_brier_by_lead(mp)

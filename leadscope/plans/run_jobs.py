@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadscope.operators.monitoring import corrected_config
 from leadscope.plans import loading
-from leadscope.plans.runs import run_hours, score_new_actuals
+from leadscope.plans.runs import retry_failed, run_hours, score_new_actuals
 from leadscope.plans.store import FactStore
 from leadscope.session import new_run_folder
 from leadscope.sources.fetch import request_batches
+from leadscope.sources.payloads import echoed_points
 from leadscope.sources.replay import recorded_hours, replay_payloads
 from leadscope.sources.tables import read_city_config, read_dim_cities, read_provider_replies, read_raw_responses
 
@@ -41,6 +43,32 @@ def fetch_and_load(spark: SparkSession, data_dir: str, batch_size: int = 5) -> D
     return replay_runs(spark, data_dir, new_run_folder(spark, "fetch-and-load"), batch_size).facts_output()
 
 
+def retry_failed_batches(spark: SparkSession, data_dir: str, batch_size: int = 5) -> DataFrame:
+    """Make the runs of :func:`fetch_and_load`, then ask again for each point of the requests that loaded nothing."""
+    root = new_run_folder(spark, "retry-failed")
+    store = replay_runs(spark, data_dir, root, batch_size)
+    replies = read_provider_replies(spark, data_dir)
+    requests = request_batches(read_city_config(spark, data_dir), batch_size)
+    return retry_failed(
+        store,
+        f"{root}/archive",
+        recorded_hours(replies),
+        requests,
+        lambda again, hour: replay_payloads(again, replies, [hour]),
+    )
+
+
+def repair_city_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the city configuration with its grid points corrected from recorded replies, and read it back.
+
+    The table has the columns of ``city_config`` and can take its place.
+    """
+    path = f"{new_run_folder(spark, 'city-grid')}/city_config.parquet"
+    config, replies = read_city_config(spark, data_dir), read_provider_replies(spark, data_dir)
+    corrected_config(config, echoed_points(replies)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def live_scoring(spark: SparkSession, data_dir: str, batch_size: int = 5) -> DataFrame:
     """On top of the loaded archive, fetch hour after hour and score what was forecast for each new actual."""
     root = new_run_folder(spark, "live-scoring")

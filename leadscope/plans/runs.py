@@ -4,6 +4,9 @@ A run is named by its fetch hour and has two steps, which are noted in a log onc
 they are complete.  A run that was stopped is taken up where it ended: responses
 that are in the archive aren't asked for again, and both steps skip what is
 already written.  A finished run is never repeated.
+
+A provider rejects a whole request for one bad point.  :func:`retry_failed` asks again
+for each point of such requests by itself.
 """
 
 from __future__ import annotations
@@ -21,14 +24,16 @@ from leadscope.plans.loading import load_staged, stage_responses
 from leadscope.plans.store import FactStore
 from leadscope.schemas import PLACE, RAW_COLUMNS
 from leadscope.sources.archive import append_to_archive, read_archive
-from leadscope.sources.fetch import response_rows
+from leadscope.sources.fetch import BATCH_IDS, response_rows, single_requests
 
-ARCHIVED, LOADED = "archived", "loaded"
+ARCHIVED, LOADED, RETRIED = "archived", "loaded", "retried"
 
 RUN_LOG_SCHEMA = T.StructType([T.StructField("hour", T.TimestampNTZType()), T.StructField("step", T.StringType())])
 
 # Fetches one hour; the rows are those of leadscope.sources.fetch.fetch_payloads.
 Fetch = Callable[[dt.datetime], DataFrame]
+# The same for given requests, as of leadscope.sources.fetch.single_requests.
+Ask = Callable[[DataFrame, dt.datetime], DataFrame]
 
 
 class RunLog:
@@ -74,6 +79,46 @@ def run_hours(store: FactStore, archive: str, hours: list[dt.datetime], fetch: F
     return worked_on
 
 
+def retry_failed(store: FactStore, archive: str, hours: list[dt.datetime], requests: DataFrame, ask: Ask) -> DataFrame:
+    """Ask again, point by point, for the ``requests`` of finished runs that loaded nothing.
+
+    The second answers are archived beside the first and loaded by the same rules.
+    Hours that were retried already aren't asked for again.  Returns a row per hour and
+    point asked again: whether its answer gives rows (``recovered``), else the ``reason``.
+    """
+    log = RunLog(store.spark, f"{store.root}/runs_log")
+    done = log.steps(hours)
+    singles = single_requests(requests).checkpoint()
+    first_ids = singles.select(F.col("first_batch_id").alias("batch")).distinct()
+    batch = F.pmod("response_id", F.lit(BATCH_IDS)).alias("batch")
+    for hour in sorted(hour for hour in hours if (hour, LOADED) in done and (hour, RETRIED) not in done):
+        answers = archived_hour(store.spark, archive, hour)
+        lost = store.quarantine().join(answers.select("response_id"), "response_id", "left_semi").select(batch)
+        lost = lost.join(first_ids, "batch", "left_semi").withColumnRenamed("batch", "first_batch_id")
+        again = singles.join(lost, "first_batch_id", "left_semi").drop("first_batch_id").checkpoint()
+        if not again.isEmpty():
+            append_to_archive(store.spark, response_rows(ask(again, hour)), archive)
+            second = archived_hour(store.spark, archive, hour).withColumn("batch", batch)
+            second = second.join(first_ids, "batch", "left_anti").select(*RAW_COLUMNS)
+            load_staged(store, stage_responses(second), f"{run_load_id(hour)}-again")
+        log.add(hour, RETRIED)
+    in_hours = F.col("fetch_time").isin([F.lit(hour).cast("timestamp_ntz") for hour in hours])
+    dates = F.col("fetch_date").isin([hour.date() for hour in hours])
+    asked_again = read_archive(store.spark, archive).where(dates & in_hours).withColumn("batch", batch)
+    return (
+        asked_again.join(singles.select(F.col("batch_id").alias("batch")), "batch", "left_semi")
+        .join(store.quarantine().select("response_id", "reason"), "response_id", "left")
+        .select(
+            "fetch_time",
+            F.col("req_latitude").alias("latitude"),
+            F.col("req_longitude").alias("longitude"),
+            "http_status",
+            F.col("reason").isNull().alias("recovered"),
+            "reason",
+        )
+    )
+
+
 def score_new_actuals(store: FactStore, hours: list[dt.datetime]) -> DataFrame:
     """Score all earlier forecasts of each hour whose actual one of the runs stored.
 

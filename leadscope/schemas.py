@@ -46,6 +46,9 @@ SCALAR_SCORED_MEASURES = [
     "wind_speed_80m",
 ]
 
+# Measured in degrees around the circle.
+DIRECTIONS = ["wind_direction_10m", "wind_direction_80m"]
+
 HOURLY_SCHEMA = T.StructType(
     [T.StructField("time", T.ArrayType(T.StringType()))]
     + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in MEASURES]

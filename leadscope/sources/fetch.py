@@ -45,6 +45,10 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
+# Ids that the requests of one fetch hour can have.
+BATCH_IDS = 1 << 24
+
+
 class HttpTransport:
     """Plain HTTP GET against a forecast endpoint, with a timeout and no retries.
 
@@ -128,6 +132,24 @@ def request_batches(cities: DataFrame, batch_size: int = 50) -> DataFrame:
     )
 
 
+def single_requests(batches: DataFrame) -> DataFrame:
+    """A request of its own for every point of ``batches``.
+
+    ``first_batch_id`` names the batch.  The new ids come after those of all
+    batches, so answers of both kinds can be told apart and archived together.
+    """
+    count = (batches.agg(F.max("batch_id")).first()[0] or 0) + 1
+    points = batches.select(
+        F.col("batch_id").alias("first_batch_id"), F.posexplode(F.arrays_zip("req_latitudes", "req_longitudes")).alias("place", "point")
+    )
+    return points.select(
+        "first_batch_id",
+        (F.col("first_batch_id") + count * (F.col("place") + 1)).cast("bigint").alias("batch_id"),
+        F.array("point.req_latitudes").alias("req_latitudes"),
+        F.array("point.req_longitudes").alias("req_longitudes"),
+    )
+
+
 def fetch_payloads(
     cities: DataFrame,
     transport: Transport,
@@ -140,9 +162,13 @@ def fetch_payloads(
     ``fetch_time`` is fixed once for the whole job (a whole UTC hour), as is
     the stamp written into each file name.
     """
+    return send_requests(request_batches(cities, batch_size), transport, fetch_time, max_parallel)
+
+
+def send_requests(requests: DataFrame, transport: Transport, fetch_time: dt.datetime, max_parallel: int = 4) -> DataFrame:
+    """One row per request of :func:`request_batches` or :func:`single_requests`, failures included."""
     stamp = fetch_time.strftime("%Y-%m-%d_%H-%M")
-    batches = request_batches(cities, batch_size)
-    spread = batches.repartition(max_parallel, "batch_id")
+    spread = requests.repartition(max_parallel, "batch_id")
     return spread.mapInPandas(_caller(transport, fetch_time, stamp), FETCH_SCHEMA)
 
 
@@ -155,7 +181,7 @@ def response_rows(fetched: DataFrame) -> DataFrame:
     """
     hour = F.floor(epoch_micros("fetch_time") / 3_600_000_000)
     return fetched.select(
-        (hour * (1 << 24) + F.col("batch_id")).cast("bigint").alias("response_id"),
+        (hour * BATCH_IDS + F.col("batch_id")).cast("bigint").alias("response_id"),
         "file_name",
         "arrival_time",
         F.col("req_latitudes")[0].alias("req_latitude"),
@@ -166,4 +192,4 @@ def response_rows(fetched: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["FETCH_SCHEMA", "HttpTransport", "fetch_payloads", "request_batches", "response_rows"]
+__all__ = ["FETCH_SCHEMA", "HttpTransport", "fetch_payloads", "request_batches", "response_rows", "send_requests", "single_requests"]

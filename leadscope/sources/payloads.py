@@ -137,6 +137,21 @@ def decode_responses(raw: DataFrame) -> DataFrame:
     return step.select(*RAW_COLUMNS, "fetch_time", "locations", reason.alias("reason"))
 
 
+def echoed_points(replies: DataFrame) -> DataFrame:
+    """The grid point that each successful reply says it is for.
+
+    Adds ``latitude`` and ``longitude`` to replies whose body is a single location object
+    that has both; other replies drop out.
+    """
+    point = "struct<all: array<struct<latitude: double, longitude: double>>, end: int>"
+    answered = replies.where((F.col("http_status") == 200) & _is_object())
+    parsed = answered.select("*", F.inline(F.array(F.struct(F.from_json(_whole_body(), point).alias("_body")))))
+    alone = parsed.where(F.col("_body.end").isNotNull() & _is_one_value(F.col("_body.all")))
+    echo = F.col("_body.all")[0]
+    found = alone.select(*replies.columns, echo["latitude"].alias("latitude"), echo["longitude"].alias("longitude"))
+    return found.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+
 def read_payloads(raw: DataFrame) -> DataFrame:
     """One row per decoded location object with an ``hourly`` field.
 
