@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadscope.functions.measures import absolute_error, signed_error
-from leadscope.operators.joins import broadcast_if_small
+from leadscope.operators.joins import broadcast_if_small, join_dimension
 from leadscope.schemas import ACTUAL_KEY, PLACE
 
 CITY_COLUMNS = ["city_id", "city_name", "country"]
@@ -71,8 +71,7 @@ def attach_cities(raw_pairs: DataFrame, dim: DataFrame, city: str | None = None)
 
     ``raw_pairs`` comes from :func:`leadscope.operators.facts.pairs_from_rows`.
     """
-    cities = broadcast_if_small(city_points(dim, city))
-    joined = raw_pairs.join(cities, PLACE, "inner")
+    joined = join_dimension(raw_pairs, city_points(dim, city), PLACE, spread_by="time")
     rest = [c for c in raw_pairs.columns if c not in (*ACTUAL_KEY, "fetch_time", "lead_time")]
     return joined.select(*CITY_COLUMNS, *ACTUAL_KEY, "fetch_time", "lead_time", *rest)
 
@@ -113,11 +112,11 @@ def forecast_error_view(actual: DataFrame, forecast: DataFrame, dim: DataFrame)
     point; all leads are kept, negative ones included.  ``error`` is
     predicted minus actual and ``abs_error`` its magnitude.
     """
-    ids = broadcast_if_small(dim.select("city_id", *PLACE))
-    a = actual.join(ids, PLACE, "inner").select(
+    ids = dim.select("city_id", *PLACE)
+    a = join_dimension(actual, ids, PLACE, spread_by="time").select(
         "city_id", "time", F.col("temperature_2m").alias("actual")
     )
-    f = forecast.join(ids, PLACE, "inner").select(
+    f = join_dimension(forecast, ids, PLACE, spread_by="time").select(
         "city_id", "time", "fetch_time", "lead_time", F.col("temperature_2m").alias("predicted")
     )
     joined = f.join(a, ["city_id", "time"], "inner")

@@ -24,10 +24,10 @@ def _cell(v):
         return text[:-9] if text.endswith("T00:00:00") else text
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0):
+        return tuple(_cell(x) for x in list(v))
     if hasattr(v, "item"):
         return _cell(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_cell(x) for x in list(v))
     return v
 
 
