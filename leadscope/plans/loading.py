@@ -23,7 +23,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leadscope.functions.timefns import fetch_time_from_name, floor_hour
@@ -45,10 +45,14 @@ def new_load_id(prefix: str = "load") -> str:
 
 @dataclass
 class StagedBatch:
-    """Cleaned hourly rows, one marker row per response that loads nothing, and the range checks' counts."""
+    """Cleaned hourly rows, one marker row per response that loads nothing, and the range checks' counts.
+
+    ``tag`` is what the stored facts are tagged with where that isn't the load's own id.
+    """
 
     rows: DataFrame
     checks: list[tuple]
+    tag: Column | None = None
 
 
 def stage_responses(raw: DataFrame) -> StagedBatch:
@@ -80,7 +84,7 @@ def load_staged(
     if merge:
         replaced = store.merge_facts(winners, parts, load_id, latest_wins=latest_wins)
     else:
-        store.append_new_facts(winners, parts, load_id)
+        store.append_new_facts(winners, parts, load_id if staged.tag is None else staged.tag)
         replaced = False
     markers = staged.rows.where(F.col("reason").isNotNull())
     store.append_quarantine(markers.select("response_id", "file_name", "http_status", "reason"))

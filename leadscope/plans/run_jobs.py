@@ -29,12 +29,21 @@ def fetch_payloads(spark: SparkSession, data_dir: str, batch_size: int = 5) -> D
 
 
 def replay_runs(spark: SparkSession, data_dir: str, root: str, batch_size: int = 5) -> FactStore:
-    """Make a run for every recorded hour that has none yet, in the store and archive below ``root``."""
+    """Make a run for every recorded hour that has none yet, in the store and archive below ``root``.
+
+    All replies are there already, so the outstanding runs are made together.
+    """
     store = FactStore(spark, f"{root}/store")
     replies = read_provider_replies(spark, data_dir)
     requests = request_batches(read_city_config(spark, data_dir), batch_size)
     loading.seed_dimension(store, read_city_config(spark, data_dir, with_order=True))
-    run_hours(store, f"{root}/archive", recorded_hours(replies), lambda hour: replay_payloads(requests, replies, [hour]))
+    run_hours(
+        store,
+        f"{root}/archive",
+        recorded_hours(replies),
+        lambda *hours: replay_payloads(requests, replies, list(hours)),
+        together=None,
+    )
     return store
 
 

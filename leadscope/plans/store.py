@@ -38,7 +38,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,14 +274,15 @@ class FactStore:
         stored = self.facts().join(F.broadcast(parts), [FACT_KIND, PART_DATE], "left_semi")
         return stored.select(FACT_KIND, PART_DATE, *ACTUAL_KEY, key_fetch().alias("_key_fetch"), *PROVENANCE)
 
-    def append_new_facts(self, winners: DataFrame, parts: DataFrame, load_id: str) -> DataFrame:
+    def append_new_facts(self, winners: DataFrame, parts: DataFrame, load_id: str | Column) -> DataFrame:
         """Append batch winners whose key is not stored yet; return the rows of ``load_id``.
 
         ``winners`` has one row per key with a ``fact`` column; ``parts``
         lists the (fact, part_date) partitions the batch can touch, which is
         bounded by two kinds times the days in the batch.  Keys compare with
         null-safe equality, so a reload of the same rows adds nothing.  Both
-        fact kinds are written in one job, tagged with ``load_id``.
+        fact kinds are written in one job, tagged with ``load_id``, which can be an
+        expression over the row.
         """
         batch = winners.select(FACT_KIND, *FACT_COLUMNS, *PROVENANCE).withColumn(PART_DATE, part_date())
         batch = batch.withColumn("_key_fetch", key_fetch())
@@ -292,7 +293,7 @@ class FactStore:
         new_rows.write.mode("append").partitionBy(FACT_KIND, PART_DATE).parquet(self.facts_path)
         return self.loaded(load_id)
 
-    def loaded(self, load_id: str) -> DataFrame:
+    def loaded(self, load_id: str | Column) -> DataFrame:
         """The fact rows stored by one load, in the published column order."""
         return self.facts().where(F.col(LOAD_ID) == F.lit(load_id)).select(FACT_KIND, *FACT_COLUMNS)
 

@@ -20,7 +20,8 @@ from leadscope.sources.fetch import FETCH_SCHEMA
 def replay_payloads(requests: DataFrame, replies: DataFrame, hours: list[dt.datetime]) -> DataFrame:
     """One row per request and each of ``hours``, failures included.
 
-    ``requests`` come from :func:`leadscope.sources.fetch.request_batches`.
+    ``requests`` come from :func:`leadscope.sources.fetch.request_batches`.  Those that name
+    their own ``fetch_time`` are answered for that hour only.
 
     The columns are those of :func:`leadscope.sources.fetch.fetch_payloads`.  ``replies``
     have reply_id, fetch_time, req_latitude, req_longitude, http_status, error and
@@ -30,7 +31,11 @@ def replay_payloads(requests: DataFrame, replies: DataFrame, hours: list[dt.date
     its fetch hour.
     """
     fetch_times = F.array(*[F.lit(hour).cast("timestamp_ntz") for hour in hours])
-    points = requests.withColumn("fetch_time", F.explode(fetch_times)).select(
+    if "fetch_time" in requests.columns:
+        timed = requests.where(F.array_contains(fetch_times, F.col("fetch_time")))
+    else:
+        timed = requests.withColumn("fetch_time", F.explode(fetch_times))
+    points = timed.select(
         "batch_id", "fetch_time", F.inline(F.arrays_zip("req_latitudes", "req_longitudes"))
     ).withColumnsRenamed({"req_latitudes": "req_latitude", "req_longitudes": "req_longitude"})
     key = ["fetch_time", "req_latitude", "req_longitude"]

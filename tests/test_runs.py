@@ -94,6 +94,26 @@ def test_a_stopped_run_is_completed_and_none_is_repeated(spark, recorded, tmp_pa
     assert got[1] == expected[1]
 
 
+def test_outstanding_runs_are_made_in_one_pass(spark, recorded, tmp_path):
+    """Three hours at once give the tables of three runs in turn, each fact tagged with its own run."""
+    requests, replies = recorded
+    asked, contents = [], []
+
+    def fetch(*hours):
+        asked.append(hours)
+        return replay_payloads(requests, replies, list(hours))
+
+    for together in (1, None):
+        store, archive = FactStore(spark, str(tmp_path / f"store-{together}")), str(tmp_path / f"archive-{together}")
+        assert run_hours(store, archive, HOURS, fetch, together) == HOURS
+        assert run_hours(store, archive, HOURS, fetch, together) == []
+        facts = sorted(map(tuple, store.facts().drop("part_date").collect()), key=str)
+        bodies = sorted(tuple(r) for r in read_archive(spark, archive).select("response_id", "body").collect())
+        contents.append((facts, bodies, store.quarantine().collect()))
+    assert contents[0] == contents[1] and len(contents[0][1]) == 6
+    assert asked == [(hour,) for hour in HOURS] + [tuple(HOURS)]
+
+
 def test_new_actuals_are_scored_by_all_earlier_forecasts(spark, recorded, tmp_path):
     requests, replies = recorded
     config = [("A", "X", 1.0, 1.0, 1.0, 1.0), ("C", "X", 3.0, 3.0, 3.0, 3.0)]
