@@ -63,7 +63,8 @@ def retry_failed_batches(spark: SparkSession, data_dir: str, batch_size: int = 5
         f"{root}/archive",
         recorded_hours(replies),
         requests,
-        lambda again, hour: replay_payloads(again, replies, [hour]),
+        lambda again, *hours: replay_payloads(again, replies, list(hours)),
+        together=None,
     )
 
 

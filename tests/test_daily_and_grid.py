@@ -122,6 +122,35 @@ def test_points_of_failed_requests_are_asked_again_once(spark, tmp_path):
     assert (HOUR, runs.RETRIED) in runs.RunLog(spark, f"{store.root}/runs_log").steps([HOUR])
 
 
+def test_failed_requests_of_several_hours_are_asked_again_together(spark, tmp_path):
+    """Each hour's own failed request is asked again, and no other."""
+    hours = [HOUR + dt.timedelta(hours=n) for n in range(3)]
+    rows = []
+    for n, hour in enumerate(hours):
+        for p in (1.0, 2.0, 3.0):
+            text = json.dumps(location(p, p, [hour.strftime("%Y-%m-%dT%H:%M")], [p]))
+            failed = (n, p) in {(0, 1.0), (1, 3.0)}
+            rows.append((10 * n + int(p), hour, p, p, 503 if failed else 200, "made up: busy" if failed else None, None if failed else text))
+    replies = spark.createDataFrame(rows, REPLIES)
+    requests = spark.createDataFrame(
+        [(0, [1.0, 2.0], [1.0, 2.0]), (1, [3.0], [3.0])],
+        "batch_id long, req_latitudes array<double>, req_longitudes array<double>",
+    )
+    store, archive, asked = FactStore(spark, str(tmp_path / "store")), str(tmp_path / "archive"), []
+
+    def ask(again, *some):
+        asked.append(some)
+        return replay_payloads(again, replies, list(some))
+
+    run_hours(store, archive, hours, lambda *some: replay_payloads(requests, replies, list(some)), together=None)
+    found = retry_failed(store, archive, hours, requests, ask, together=None)
+    assert sorted((r.fetch_time, r.latitude, r.recovered) for r in found.collect()) == [
+        (hours[0], 1.0, False), (hours[0], 2.0, True), (hours[1], 3.0, False),
+    ]
+    assert asked == [tuple(hours)] and read_archive(spark, archive).count() == 9
+    assert store.fact_actual().count() == 7
+
+
 def retry_failed_rows(store, archive, requests, ask, replies):
     run_hours(store, archive, [HOUR], lambda hour: replay_payloads(requests, replies, [hour]))
     found = retry_failed(store, archive, [HOUR], requests, ask).collect()
