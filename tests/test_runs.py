@@ -132,6 +132,19 @@ def test_new_actuals_are_scored_by_all_earlier_forecasts(spark, recorded, tmp_pa
     }
 
 
+def test_actuals_of_runs_made_together_are_scored(spark, recorded, tmp_path):
+    requests, replies = recorded
+    scores = []
+    for together in (1, None):
+        store = FactStore(spark, str(tmp_path / f"store-{together}")).create_missing()
+        store.replace_dim(spark.createDataFrame([(1, "C", "X", 3.0, 3.0)], store.dim_cities().schema))
+        run_hours(
+            store, str(tmp_path / f"archive-{together}"), HOURS, lambda *hours: replay_payloads(requests, replies, list(hours)), together
+        )
+        scores.append(sorted((r.time.hour, r.versions, r.error) for r in score_new_actuals(store, HOURS).collect()))
+    assert scores[0] == scores[1] == [(0, 0, None), (1, 1, 0.0), (2, 2, 1.5)]
+
+
 def test_http_transport_reports_answers_and_failures(monkeypatch):
     asked = []
 
