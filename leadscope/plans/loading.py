@@ -7,7 +7,7 @@ The load of a batch of responses:
    cluster's checkpoint folder (the lineage back to the JSON parse is cut, so
    a lost executor never forces a re-parse of the whole batch);
 2. pick the winner of every fact key inside the batch (one shuffle on
-   target hour and place);
+   target hour and place, only of rows that another response may compete with);
 3. anti-join the winners with the stored keys of only the partitions the
    batch touches, and append both fact kinds in one write;
 4. append the quarantined responses with their reason.
@@ -30,6 +30,7 @@ from leadscope.functions.timefns import fetch_time_from_name, floor_hour
 from leadscope.operators.accuracy import mae_by_city_lead
 from leadscope.operators.cleaning import check_rows, hourly_rows
 from leadscope.operators.facts import FACT_KIND, pick_first_arrivals, with_fact_kind
+from leadscope.operators.joins import BROADCAST_MAX_ROWS
 from leadscope.operators.pairs import forecast_pairs
 from leadscope.operators.ranking import dense_position_rank
 from leadscope.plans.curve_updates import update_curves
@@ -38,6 +39,10 @@ from leadscope.schemas import ACTUAL_KEY, DIM_COLUMNS, FACT_COLUMNS, PLACE
 from leadscope.sources.payloads import decode_responses
 
 
+# Numbers the responses of a batch; one that is delivered twice gets two numbers.
+DELIVERY = "delivery"
+
+
 def new_load_id(prefix: str = "load") -> str:
     now = dt.datetime.now(dt.timezone.utc)
     return f"{prefix}-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -62,12 +67,32 @@ def stage_responses(raw: DataFrame) -> StagedBatch:
     rows instead of parsing the bodies again.
     """
     counts = Observation()
+    decoded = decode_responses(raw).withColumn(DELIVERY, F.monotonically_increasing_id())
     staged = hourly_rows(
-        decode_responses(raw), keep=["file_name", "http_status", "reason"], keep_markers=True, checks=counts
+        decoded, keep=["file_name", "http_status", "reason", DELIVERY], keep_markers=True, checks=counts
     ).checkpoint()
     return StagedBatch(staged, check_rows(counts.get))
 
 
+def staged_winners(rows: DataFrame, latest_wins: bool = False) -> DataFrame:
+    """:func:`pick_first_arrivals` over staged rows, without moving those that have no rival.
+
+    The forecasts of one fetch hour and place compete only if several responses brought
+    them, which a few refetches did.  Where there are too many of these to
+    broadcast, all rows are shuffled.
+    """
+    series = ["fetch_time", *PLACE]
+    several = rows.groupBy(*series).agg((F.min(DELIVERY) < F.max(DELIVERY)).alias("several"))
+    refetched = several.where("several").select(*series).checkpoint()
+    if refetched.count() > BROADCAST_MAX_ROWS:
+        return pick_first_arrivals(rows, latest_wins=latest_wins)
+    actuals, forecasts = rows.where(F.col("lead_time") == 0), rows.where(F.col("lead_time") != 0)
+    same_series = [forecasts[c].eqNullSafe(refetched[c]) for c in series]
+    rivals = forecasts.join(F.broadcast(refetched), same_series, "left_semi")
+    alone = forecasts.join(F.broadcast(refetched), same_series, "left_anti")
+    return pick_first_arrivals(actuals.unionByName(rivals), latest_wins=latest_wins).unionByName(with_fact_kind(alone))
+
+
 def load_staged(
     store: FactStore, staged: StagedBatch, load_id: str, merge: bool = False, latest_wins: bool = False
 ) -> bool:
@@ -80,7 +105,7 @@ def load_staged(
     store.log_load(load_id, staged.checks)
     rows = staged.rows.where(F.col("position").isNotNull())
     parts = with_fact_kind(rows).select(FACT_KIND, part_date().alias(PART_DATE)).distinct()
-    winners = pick_first_arrivals(rows, latest_wins=latest_wins)
+    winners = staged_winners(rows, latest_wins)
     if merge:
         replaced = store.merge_facts(winners, parts, load_id, latest_wins=latest_wins)
     else:
