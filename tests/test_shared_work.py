@@ -48,3 +48,16 @@ def test_only_forecasts_that_were_fetched_again_compete(spark, monkeypatch):
         assert found == expected and len(found) == 15
     # Four actuals, and three forecasts of the place that was fetched twice.
     assert competing == [7, 7]
+
+
+def test_bias_correction_computes_pairs_once(spark, monkeypatch):
+    start = dt.datetime(2026, 3, 1)
+    pairs = spark.createDataFrame(
+        [(start + dt.timedelta(hours=n), n % 40 + 1, 2.0 * n, float(n)) for n in range(100)],
+        "time timestamp_ntz, lead_time long, actual_temp double, predicted_temp double",
+    )
+    seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(inspection, "archive_pairs", lambda *_: counted(pairs, "predicted_temp", seen))
+    rows = inspection.bias_correction_model(spark, "made-up").collect()
+    assert {round(r.b, 9) for r in rows} == {2.0} and sum(r.n_train + r.n_test for r in rows) == 100
+    assert seen.value == 100
