@@ -10,6 +10,8 @@ the full (place, hour) key instead of windows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,6 +148,21 @@ def version_counts(actual: DataFrame, forecast: DataFrame) -> DataFrame:
     )
 
 
+def beside_gaps(clean: DataFrame, measures: list[str]) -> DataFrame:
+    """The rows of each fetched series that lack a value, and those right before and after them.
+
+    The nearest known values around a gap are in the rows next to it, so these rows are all
+    that filling it takes.
+    """
+    series = Window.partitionBy("response_id", *PLACE).orderBy("time")
+    lacks = reduce(lambda a, b: a | b, [F.col(m).isNull() for m in measures])
+    rows = clean.select("response_id", *PLACE, "time", *measures, lacks.alias("_lacks"))
+    rows = rows.select(
+        "*", F.lag("_lacks", 1, False).over(series).alias("_after"), F.lead("_lacks", 1, False).over(series).alias("_before")
+    )
+    return rows.where("_lacks or _after or _before").drop("_lacks", "_after", "_before")
+
+
 def handle_missing(clean: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """Linear fills for null measure values inside each fetched series.
 
@@ -155,6 +172,7 @@ def handle_missing(clean: DataFrame, measures: list[str] | None = None) -> DataF
     side is missing (``filled`` false).
     """
     measures = measures or MEASURES
+    clean = beside_gaps(clean, measures)
     series = Window.partitionBy("response_id", *PLACE).orderBy("time")
     before = series.rowsBetween(Window.unboundedPreceding, -1)
     # Later values are read backwards: a frame that grows row by row takes linear time, while

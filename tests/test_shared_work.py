@@ -61,3 +61,15 @@ def test_bias_correction_computes_pairs_once(spark, monkeypatch):
     rows = inspection.bias_correction_model(spark, "made-up").collect()
     assert {round(r.b, 9) for r in rows} == {2.0} and sum(r.n_train + r.n_test for r in rows) == 100
     assert seen.value == 100
+
+
+def test_gaps_are_filled_from_the_rows_beside_them(spark):
+    temps = [1.0, 2.0, None, None, 5.0, 6.0, 7.0, 8.0, None]
+    rows = [(1, 1.0, 2.0, NOON + dt.timedelta(hours=n), t, 0.0) for n, t in enumerate(temps)]
+    clean = spark.createDataFrame(
+        rows, f"response_id long, latitude double, longitude double, time timestamp_ntz, {MEASURES[0]} double, {MEASURES[1]} double"
+    )
+    needed = series.beside_gaps(clean, MEASURES[:2])
+    assert sorted(r.time.hour - 12 for r in needed.collect()) == [1, 2, 3, 4, 7, 8]
+    filled = {r.time.hour - 12: (r.value, r.filled) for r in series.handle_missing(clean, MEASURES[:2]).collect()}
+    assert filled == {2: (3.0, True), 3: (4.0, True), 8: (None, False)}
