@@ -63,6 +63,17 @@ def test_bias_correction_computes_pairs_once(spark, monkeypatch):
     assert seen.value == 100
 
 
+def test_clusters_compute_curves_once(spark):
+    curves = spark.createDataFrame(
+        [(c, f"C{c}", lead, float(lead ** (1 + c % 2)), 1) for c in range(12) for lead in (1, 25, 49)],
+        "city_id long, city_name string, how_many_hours_before long, abs_error_sum double, valid_count long",
+    )
+    seen = spark.sparkContext.accumulator(0)
+    rows = models.error_profile_clusters(counted(curves, "abs_error_sum", seen), k=2).collect()
+    assert len({(r.city_id % 2, r.cluster) for r in rows}) == 2 and len(rows) == 12
+    assert seen.value == 36
+
+
 def test_gaps_are_filled_from_the_rows_beside_them(spark):
     temps = [1.0, 2.0, None, None, 5.0, 6.0, 7.0, 8.0, None]
     rows = [(1, 1.0, 2.0, NOON + dt.timedelta(hours=n), t, 0.0) for n, t in enumerate(temps)]
