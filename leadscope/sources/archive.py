@@ -112,7 +112,9 @@ def append_to_archive(spark: SparkSession, raw: DataFrame, path: str) -> DataFra
         known = existing.join(F.broadcast(dates), same_date, "left_semi").select("fetch_date", "response_id")
         cond = [rows["fetch_date"].eqNullSafe(known["fetch_date"]), rows["response_id"] == known["response_id"]]
         rows = rows.join(known, cond, "left_anti")
-    rows.write.mode("append").partitionBy("fetch_date").parquet(path)
+    # A few files per date, however many tasks read the responses: a stream over the archive then
+    # gets whole dates, so each of its batches changes few partitions of the tables it keeps.
+    rows.hint("rebalance", F.col("fetch_date")).write.mode("append").partitionBy("fetch_date").parquet(path)
     return read_archive(spark, path)
 
 

@@ -50,6 +50,12 @@ def test_only_forecasts_that_were_fetched_again_compete(spark, monkeypatch):
     assert competing == [7, 7]
 
 
+def test_the_archive_has_few_files_per_date(spark, tmp_path):
+    raw = raw_frame(spark, [fetched(n, (1.0, n), [1.0], day=f"2026-03-{5 + n % 2:02d}") for n in range(40)])
+    archive = append_to_archive(spark, raw.repartition(8), str(tmp_path))
+    assert archive.count() == 40 and len(archive.inputFiles()) == 2
+
+
 def test_bias_correction_computes_pairs_once(spark, monkeypatch):
     start = dt.datetime(2026, 3, 1)
     pairs = spark.createDataFrame(
