@@ -56,6 +56,18 @@ def test_the_archive_has_few_files_per_date(spark, tmp_path):
     assert archive.count() == 40 and len(archive.inputFiles()) == 2
 
 
+def test_a_stream_over_one_delivery_updates_the_curve_once(spark, tmp_path):
+    # All describe the second day; every other response was fetched a day before.
+    target = hours("2026-03-06", 0, 3)
+    rows = [response(n, f"2026-03-{6 - n % 2:02d}_00-00", [location(1.0, 2.0, target, [float(n)] * 4)], arrival=NOON) for n in range(16)]
+    append_to_archive(spark, raw_frame(spark, rows).repartition(8), f"{tmp_path}/archive")
+    store = FactStore(spark, f"{tmp_path}/store").create_missing()
+    store.replace_dim(dim_frame(spark, [(1, "A", "X", 2.0, 1.0)]))
+    curve = streaming_error_curve(spark, f"{tmp_path}/archive", store, f"{tmp_path}/checkpoint", files_per_batch=2)
+    assert [(r.how_many_hours_before, r.samples_count, r.error) for r in curve.collect()] == [(24, 1, 1.0)]
+    assert store.place_curve_table._manifest().count() == 1
+
+
 def test_bias_correction_computes_pairs_once(spark, monkeypatch):
     start = dt.datetime(2026, 3, 1)
     pairs = spark.createDataFrame(
