@@ -50,6 +50,15 @@ def test_only_forecasts_that_were_fetched_again_compete(spark, monkeypatch):
     assert competing == [7, 7]
 
 
+def test_a_response_delivered_twice_in_a_batch_is_stored_once(spark, tmp_path, monkeypatch):
+    row = fetched(1, (1.0, 2.0), [1.0, 2.0, 3.0])
+    store = FactStore(spark, str(tmp_path))
+    competing = []
+    monkeypatch.setattr(loading, "pick_first_arrivals", lambda some, **how: competing.append(some.count()) or pick_first_arrivals(some, **how))
+    loading.load_responses(store, raw_frame(spark, [row, row, fetched(2, (5.0, 6.0), [1.0] * 9)]))
+    assert store.facts().count() == 12 and competing == [7]
+
+
 def test_the_archive_has_few_files_per_date(spark, tmp_path):
     raw = raw_frame(spark, [fetched(n, (1.0, n), [1.0], day=f"2026-03-{5 + n % 2:02d}") for n in range(40)])
     archive = append_to_archive(spark, raw.repartition(8), str(tmp_path))
