@@ -48,6 +48,21 @@ def new_load_id(prefix: str = "load") -> str:
     return f"{prefix}-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+# Largest load, in responses, that is dealt out before parsing.  More come in enough splits of their own.
+SMALL_LOAD = 10_000
+
+
+def deal_out_few(raw: DataFrame) -> DataFrame:
+    """Spread a small load over all cores before its bodies are parsed.
+
+    A few responses mostly lie in one file, which a single task would parse.  Larger loads
+    stay where they are, so at most ``SMALL_LOAD`` bodies are ever moved.
+    """
+    if raw.limit(SMALL_LOAD + 1).count() > SMALL_LOAD:
+        return raw
+    return raw.repartition(raw.sparkSession.sparkContext.defaultParallelism, "response_id")
+
+
 @dataclass
 class StagedBatch:
     """Cleaned hourly rows, one marker row per response that loads nothing, and the range checks' counts.
@@ -120,7 +135,7 @@ def load_responses(store: FactStore, raw: DataFrame, load_id: str | None = None)
     """Load raw responses into ``store``, skipping stored keys; return the rows stored."""
     store.create_missing()
     load_id = load_id or new_load_id()
-    load_staged(store, stage_responses(raw), load_id)
+    load_staged(store, stage_responses(deal_out_few(raw)), load_id)
     return store.loaded(load_id)
 
 

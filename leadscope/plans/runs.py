@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from leadscope.functions.timefns import format_fetch_stamp
 from leadscope.operators.joins import broadcast_if_small
-from leadscope.plans.loading import load_staged, stage_responses
+from leadscope.plans.loading import deal_out_few, load_staged, stage_responses
 from leadscope.plans.store import FactStore
 from leadscope.schemas import PLACE, RAW_COLUMNS
 from leadscope.sources.archive import append_to_archive, read_archive
@@ -85,7 +85,7 @@ def _passes(hours: list[dt.datetime], together: int | None) -> list[list[dt.date
 
 def _load(store: FactStore, raw: DataFrame, hours: list[dt.datetime], suffix: str = "") -> None:
     """Load the responses of one pass; every fact is tagged with the run of its own hour."""
-    staged, load_id = stage_responses(raw), run_load_id(hours[0])
+    staged, load_id = stage_responses(deal_out_few(raw)), run_load_id(hours[0])
     if len(hours) > 1:
         load_id += f"-to-{run_load_id(hours[-1])}"
         staged.tag = F.concat(run_of_row(), F.lit(suffix))

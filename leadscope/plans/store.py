@@ -188,7 +188,8 @@ class FactStore:
             return False
 
     def _create_empty(self, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> None:
-        empty = self.spark.createDataFrame([], schema)
+        # Without rows by definition, so no task has to find that out.
+        empty = self.spark.createDataFrame([], schema).limit(0)
         writer = empty.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

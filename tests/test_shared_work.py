@@ -111,3 +111,15 @@ def test_gaps_are_filled_from_the_rows_beside_them(spark):
     assert sorted(r.time.hour - 12 for r in needed.collect()) == [1, 2, 3, 4, 7, 8]
     filled = {r.time.hour - 12: (r.value, r.filled) for r in series.handle_missing(clean, MEASURES[:2]).collect()}
     assert filled == {2: (3.0, True), 3: (4.0, True), 8: (None, False)}
+
+
+def test_small_load_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    raw = raw_frame(spark, [fetched(rid, (float(rid), 2.0), [1.0, 2.0]) for rid in range(20)]).coalesce(1)
+    tasks, stage = [], loading.stage_responses
+    monkeypatch.setattr(
+        loading, "stage_responses", lambda some: tasks.append(some.select(F.spark_partition_id()).distinct().count()) or stage(some)
+    )
+    assert loading.load_responses(FactStore(spark, f"{tmp_path}/few"), raw).count() == 40
+    monkeypatch.setattr(loading, "SMALL_LOAD", 19)
+    assert loading.load_responses(FactStore(spark, f"{tmp_path}/many"), raw).count() == 40
+    assert tasks[0] > 1 and tasks[1] == 1
