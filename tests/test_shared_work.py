@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from leadscope.operators import models, series
 from leadscope.operators.facts import pick_first_arrivals
+from leadscope.operators.cleaning import hourly_rows
 from leadscope.plans import inspection, loading
 from leadscope.plans.store import FactStore
 from leadscope.schemas import FACT_COLUMNS, MEASURES
 from leadscope.sources.archive import append_to_archive
+from leadscope.sources.payloads import decode_responses
 from leadscope.streaming.jobs import streaming_error_curve
 
 NOON = dt.datetime(2026, 3, 9, 12)
@@ -123,3 +125,17 @@ def test_small_load_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(loading, "SMALL_LOAD", 19)
     assert loading.load_responses(FactStore(spark, f"{tmp_path}/many"), raw).count() == 40
     assert tasks[0] > 1 and tasks[1] == 1
+
+
+def test_time_entries_are_parsed_once(spark):
+    twice = [
+        location(1.0, 2.0, hours("2026-03-05", 0, 2), [1.0, 2.0, 3.0], rain=...),
+        location(5.0, 6.0, [], []),
+        location(1.0, 2.0, hours("2026-03-05", 1, 3), [7.0, 8.0, 9.0]),
+    ]
+    rows = hourly_rows(decode_responses(raw_frame(spark, [response(1, "2026-03-05_00-00", twice), fetched(2, (3.0, 4.0), [5.0])])))
+    found = [(r.response_id, r.latitude, r.time.hour, r.temperature_2m, r.rain, r.lead_time) for r in rows.collect()]
+    assert sorted(found, key=lambda r: r[:3]) == [
+        (1, 1.0, 0, 1.0, None, 0), (1, 1.0, 1, 2.0, None, 1), (1, 1.0, 2, 3.0, None, 2), (1, 1.0, 3, 9.0, 1.0, 3), (2, 3.0, 0, 5.0, 1.0, 0),
+    ]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("as timestamp_ntz)") == 1
