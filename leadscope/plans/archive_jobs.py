@@ -36,7 +36,7 @@ def archive_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepared(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     root = new_run_folder(spark, name)
-    append_to_archive(spark, read_raw_responses(spark, data_dir), f"{root}/archive")
+    append_to_archive(spark, read_raw_responses(spark, data_dir), f"{root}/archive", in_order=True)
     return root, f"{root}/archive"
 
 

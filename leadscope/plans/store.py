@@ -36,6 +36,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -275,6 +277,20 @@ class FactStore:
         stored = self.facts().join(F.broadcast(parts), [FACT_KIND, PART_DATE], "left_semi")
         return stored.select(FACT_KIND, PART_DATE, *ACTUAL_KEY, key_fetch().alias("_key_fetch"), *PROVENANCE)
 
+    def _in_held_partitions(self, parts: DataFrame) -> Column | None:
+        """Whether a row belongs to one of ``parts`` that has rows already; None if none of them has any.
+
+        Only partition names are read.  Rows of other partitions can't be stored yet.
+        """
+        held = self.facts().select(FACT_KIND, PART_DATE).distinct()
+        if held.isEmpty():
+            return None
+        dates: dict[str, list[dt.date]] = {}
+        for row in held.join(F.broadcast(parts), [FACT_KIND, PART_DATE], "left_semi").collect():
+            dates.setdefault(row[FACT_KIND], []).append(row[PART_DATE])
+        conditions = [(F.col(FACT_KIND) == kind) & F.col(PART_DATE).isin(days) for kind, days in dates.items()]
+        return F.coalesce(reduce(or_, conditions), F.lit(False)) if conditions else None
+
     def append_new_facts(self, winners: DataFrame, parts: DataFrame, load_id: str | Column) -> DataFrame:
         """Append batch winners whose key is not stored yet; return the rows of ``load_id``.
 
@@ -287,9 +303,12 @@ class FactStore:
         """
         batch = winners.select(FACT_KIND, *FACT_COLUMNS, *PROVENANCE).withColumn(PART_DATE, part_date())
         batch = batch.withColumn("_key_fetch", key_fetch())
-        stored = self.stored_keys_in(parts)
-        cond = [batch[c].eqNullSafe(stored[c]) for c in (FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch")]
-        new_rows = batch.join(stored, cond, "left_anti").drop("_key_fetch").withColumn(LOAD_ID, F.lit(load_id))
+        new_rows, held = batch, self._in_held_partitions(parts)
+        if held is not None:
+            stored, rivals = self.stored_keys_in(parts), batch.where(held)
+            cond = [rivals[c].eqNullSafe(stored[c]) for c in (FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch")]
+            new_rows = rivals.join(stored, cond, "left_anti").unionByName(batch.where(~held))
+        new_rows = new_rows.withColumn(LOAD_ID, F.lit(load_id))
         new_rows = _by_partition(new_rows.select(*STORED_FACT_SCHEMA.fieldNames()))
         new_rows.write.mode("append").partitionBy(FACT_KIND, PART_DATE).parquet(self.facts_path)
         return self.loaded(load_id)
@@ -312,6 +331,11 @@ class FactStore:
         batch = winners.select(FACT_KIND, *FACT_COLUMNS, *PROVENANCE).withColumn(PART_DATE, part_date())
         batch = batch.withColumn(LOAD_ID, F.lit(load_id)).withColumn("_key_fetch", key_fetch())
         key = [FACT_KIND, PART_DATE, *ACTUAL_KEY, "_key_fetch"]
+        held = self._in_held_partitions(parts)
+        if held is None:
+            self.append_new_facts(winners, parts, load_id)
+            return False
+        batch = batch.where(held)
 
         def same_key(left: DataFrame, right: DataFrame) -> list[F.Column]:
             return [left[c].eqNullSafe(right[c]) for c in key]

@@ -96,13 +96,18 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType, reader: str
         return None
 
 
-def append_to_archive(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+def append_to_archive(spark: SparkSession, raw: DataFrame, path: str, in_order: bool = False) -> DataFrame:
     """Append responses not archived yet, partitioned by fetch date; return the archive.
 
     Bodies and error texts are stored unchanged, whatever their status or
     shape.  A response keeps its file name, so a re-delivered row falls in
     the same fetch-date partition; only those partitions are read for the
     duplicate check.
+
+    With ``in_order`` files follow each other in fetch time, and all answers for one point
+    and fetch time share a file.  A stream then meets rival responses in one batch and
+    seldom has to replace facts that it stored before.  This computes ``raw`` twice, so it is
+    for stored responses, not for requests still to be sent.
     """
     rows = archive_rows(raw)
     existing = _existing(spark, path, ARCHIVE_SCHEMA)
@@ -114,7 +119,11 @@ def append_to_archive(spark: SparkSession, raw: DataFrame, path: str) -> DataFra
         rows = rows.join(known, cond, "left_anti")
     # A few files per date, however many tasks read the responses: a stream over the archive then
     # gets whole dates, so each of its batches changes few partitions of the tables it keeps.
-    rows.hint("rebalance", F.col("fetch_date")).write.mode("append").partitionBy("fetch_date").parquet(path)
+    if in_order:
+        rows = rows.repartitionByRange("fetch_time", "req_latitude", "req_longitude")
+    else:
+        rows = rows.hint("rebalance", F.col("fetch_date"))
+    rows.write.mode("append").partitionBy("fetch_date").parquet(path)
     return read_archive(spark, path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadscope.operators import models, series
 from leadscope.operators.facts import pick_first_arrivals
 from leadscope.operators.cleaning import hourly_rows
-from leadscope.plans import inspection, loading
+from leadscope.plans import archive_jobs, inspection, loading
 from leadscope.plans.store import FactStore
 from leadscope.schemas import FACT_COLUMNS, MEASURES
 from leadscope.sources.archive import append_to_archive
@@ -139,3 +139,35 @@ def test_time_entries_are_parsed_once(spark):
         (1, 1.0, 0, 1.0, None, 0), (1, 1.0, 1, 2.0, None, 1), (1, 1.0, 2, 3.0, None, 2), (1, 1.0, 3, 9.0, 1.0, 3), (2, 3.0, 0, 5.0, 1.0, 0),
     ]
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("as timestamp_ntz)") == 1
+
+
+def test_streamed_archive_keeps_rival_responses_in_one_file(spark, tmp_path, monkeypatch):
+    rows = [fetched(rid, (float(rid % 10), 2.0), [float(rid)] * 24) for rid in range(40)]
+    raw = raw_frame(spark, rows).withColumn("req_latitude", F.pmod("response_id", F.lit(10)).cast("double")).repartition(4, "response_id")
+    monkeypatch.setattr(archive_jobs, "read_raw_responses", lambda *_: raw)
+    # Small enough for this archive to be split as a large one would be.
+    sizes = {f"spark.sql.adaptive.{name}": "1k" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        _, archive = archive_jobs._prepared(spark, str(tmp_path), "rivals")
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    files = spark.read.parquet(archive).withColumn("file", F.input_file_name())
+    assert files.count() == 40 and files.select("file").distinct().count() > 1
+    assert files.groupBy("req_latitude").agg(F.countDistinct("file").alias("n")).where("n > 1").isEmpty()
+
+
+def test_rows_of_new_days_are_not_compared_with_stored_ones(spark, tmp_path, monkeypatch):
+    store, compared, keys_in = FactStore(spark, f"{tmp_path}/store").create_missing(), [], FactStore.stored_keys_in
+    monkeypatch.setattr(FactStore, "stored_keys_in", lambda self, parts: compared.append(1) or keys_in(self, parts))
+    first, second = fetched(1, (1.0, 2.0), [1.0, 2.0]), fetched(2, (1.0, 2.0), [3.0, 4.0, 5.0], day="2026-03-06")
+    again = fetched(3, (1.0, 2.0), [6.0, 7.0, 8.0], arrival=NOON + dt.timedelta(hours=1))
+    third = fetched(4, (1.0, 2.0), [9.0], day="2026-03-07")
+    for load, (rows, merge) in enumerate([([first], False), ([second], True), ([again, third], True)]):
+        assert not compared
+        loading.load_staged(store, loading.stage_responses(raw_frame(spark, rows)), f"load-{load}", merge=merge)
+    assert compared
+    assert sorted(r.temperature_2m for r in store.facts().collect()) == [1.0, 2.0, 3.0, 4.0, 5.0, 8.0, 9.0]
